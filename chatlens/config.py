@@ -99,3 +99,6 @@ REPORT_FOLDERS: tuple[str, ...] = (
     "recipe_metrics",
     "bot_closure_metrics",
 )
+
+# Report month used by the month-scoped jobs when none is given (March).
+DEFAULT_REPORT_MONTH = 3
