@@ -49,8 +49,12 @@ def _agent(config: ReportConfig) -> Column:
     return F.col("closed_by") != config.bot_closer
 
 
-def _in_month(ts: str, month: int) -> Column:
-    return F.month(ts) == F.lit(month)
+def _scope(chats: DataFrame, month: int | None, ts: str = "ended_at") -> tuple[DataFrame, list[Column]]:
+    """Rows of the report month, or with ``month=None`` rows of every month 1-12
+    plus a ``report_month`` grouping key, so all twelve months come from one pass."""
+    if month is None:
+        return chats.filter(F.month(ts).isNotNull()), [F.month(ts).alias("report_month")]
+    return chats.filter(F.month(ts) == F.lit(month)), []
 
 
 def _recurring_flag(count_col: str, user_col: str = "user_id") -> Column:
@@ -94,18 +98,21 @@ def repeat_users(chats: DataFrame, config: ReportConfig = DEFAULT) -> DataFrame:
     return per_user.groupBy(CLIENT, "month").agg(F.count("user_id").alias("recurring_users"))
 
 
-def hourly_channel_device_mix(chats: DataFrame, month: int, config: ReportConfig = DEFAULT) -> DataFrame:
+def hourly_channel_device_mix(chats: DataFrame, month: int | None, config: ReportConfig = DEFAULT) -> DataFrame:
     """Resolved chats of the report month per client and hour of chat end, split by
     channel class and device family."""
-    kept = chats.filter(_resolved(config) & _in_month("ended_at", month)).select(
+    scoped, by_month = _scope(chats.filter(_resolved(config)), month)
+    kept = scoped.select(
         CLIENT,
+        *by_month,
         F.hour("ended_at").alias("hour"),
         "room_code",
         channel_class("channel", config).alias("channel_class"),
         device_family("user_os", config).alias("device_family"),
     )
     ch, dev = F.col("channel_class"), F.col("device_family")
-    return kept.groupBy(CLIENT, "hour").agg(
+    keys = [CLIENT, *(["report_month"] if by_month else []), "hour"]
+    return kept.groupBy(*keys).agg(
         _chats().alias("total_chats"),
         _chats(ch == "livechat").alias("channel_livechat"),
         _chats(ch == "whatsapp").alias("channel_whatsapp"),
@@ -118,21 +125,17 @@ def hourly_channel_device_mix(chats: DataFrame, month: int, config: ReportConfig
     )
 
 
-def hourly_volume(chats: DataFrame, month: int, config: ReportConfig = DEFAULT) -> DataFrame:
+def hourly_volume(chats: DataFrame, month: int | None, config: ReportConfig = DEFAULT) -> DataFrame:
     """Resolved chats of the report month per client and hour of chat end."""
-    return (
-        chats.filter(_resolved(config) & _in_month("ended_at", month))
-        .groupBy(CLIENT, F.hour("ended_at").alias("hour"))
-        .agg(_chats().alias("total_chats"))
-    )
+    scoped, by_month = _scope(chats.filter(_resolved(config)), month)
+    return scoped.groupBy(CLIENT, *by_month, F.hour("ended_at").alias("hour")).agg(_chats().alias("total_chats"))
 
 
-def weekday_volume(chats: DataFrame, month: int, config: ReportConfig = DEFAULT) -> DataFrame:
+def weekday_volume(chats: DataFrame, month: int | None, config: ReportConfig = DEFAULT) -> DataFrame:
     """Resolved chats of the report month per client and weekday, Monday = 0."""
-    return (
-        chats.filter(_resolved(config) & _in_month("ended_at", month))
-        .groupBy(CLIENT, F.weekday("ended_at").alias("weekday"))
-        .agg(_chats().alias("total_chats"))
+    scoped, by_month = _scope(chats.filter(_resolved(config)), month)
+    return scoped.groupBy(CLIENT, *by_month, F.weekday("ended_at").alias("weekday")).agg(
+        _chats().alias("total_chats")
     )
 
 
@@ -172,13 +175,12 @@ def monthly_menu_usage(chats: DataFrame, config: ReportConfig = DEFAULT) -> Data
     )
 
 
-def bot_drop_points(chats: DataFrame, month: int, config: ReportConfig = DEFAULT) -> DataFrame:
+def bot_drop_points(chats: DataFrame, month: int | None, config: ReportConfig = DEFAULT) -> DataFrame:
     """Bot-closed chats of the report month, any status, per client and the last
     script step they reached (the untrimmed text after the last separator)."""
-    return (
-        chats.filter(_bot(config) & _in_month("ended_at", month))
-        .groupBy(CLIENT, flow_last_step("flow", config).alias("drops_at"))
-        .agg(_chats().alias("total_chats"))
+    scoped, by_month = _scope(chats.filter(_bot(config)), month)
+    return scoped.groupBy(CLIENT, *by_month, flow_last_step("flow", config).alias("drops_at")).agg(
+        _chats().alias("total_chats")
     )
 
 
@@ -211,13 +213,10 @@ def monthly_recipe_usage(chats: DataFrame, config: ReportConfig = DEFAULT) -> Da
     )
 
 
-def bot_closure_reasons(chats: DataFrame, month: int, config: ReportConfig = DEFAULT) -> DataFrame:
+def bot_closure_reasons(chats: DataFrame, month: int | None, config: ReportConfig = DEFAULT) -> DataFrame:
     """Resolved bot-closed chats of the report month per client and exact closing comment."""
-    return (
-        chats.filter(_resolved(config) & _bot(config) & _in_month("ended_at", month))
-        .groupBy(CLIENT, "closing_comment")
-        .agg(_chats().alias("total_chats"))
-    )
+    scoped, by_month = _scope(chats.filter(_resolved(config) & _bot(config)), month)
+    return scoped.groupBy(CLIENT, *by_month, "closing_comment").agg(_chats().alias("total_chats"))
 
 
 @dataclass(frozen=True)
@@ -230,7 +229,9 @@ class Report:
     month_scoped: bool
     needs_menu: bool = False
 
-    def compute(self, chats: DataFrame, month: int, config: ReportConfig = DEFAULT) -> DataFrame:
+    def compute(self, chats: DataFrame, month: int | None, config: ReportConfig = DEFAULT) -> DataFrame:
+        """The report for one month; with ``month=None`` a month-scoped report is
+        computed for all twelve months at once, keyed by ``report_month``."""
         if self.month_scoped:
             return self.build(chats, month, config)
         return self.build(chats, config)

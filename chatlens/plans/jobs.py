@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chatlens.config import DEFAULT_REPORT_MONTH
-from chatlens.operators import reports
-from chatlens.sources.typed import load_chats
+from chatlens.functions.months import check_report_month
+from chatlens.operators import loads, reports, requests, value_tables
+from chatlens.plans import publish
+from chatlens.plans.workspace import fresh_dir
+from chatlens.sources.typed import load_chats, read_table, typed_chats
 
 
 def monthly_chat_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,3 +60,86 @@ def monthly_recipe_usage(spark: SparkSession, folder: str) -> DataFrame:
 
 def bot_closure_reasons(spark: SparkSession, folder: str, month: int = DEFAULT_REPORT_MONTH) -> DataFrame:
     return reports.bot_closure_reasons(load_chats(spark, folder), month)
+
+
+# --- ingest and lookups -------------------------------------------------------------
+
+def typed_ingest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the canonical chat table (each raw column parsed once) and read it back."""
+    path = output or fresh_dir(spark, "canonical-chats")
+    load_chats(spark, folder).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def loaded_row_count(spark: SparkSession, folder: str) -> DataFrame:
+    return loads.loaded_row_count(read_table(spark, folder, "chat_exports"))
+
+
+def parse_timestamp(spark: SparkSession, folder: str) -> DataFrame:
+    return value_tables.timestamp_values(read_table(spark, folder, "chat_exports"))
+
+
+def duration_seconds(spark: SparkSession, folder: str) -> DataFrame:
+    return value_tables.duration_values(read_table(spark, folder, "chat_exports"))
+
+
+def device_family(spark: SparkSession, folder: str) -> DataFrame:
+    return value_tables.device_family_values(read_table(spark, folder, "chat_exports"))
+
+
+def channel_class(spark: SparkSession, folder: str) -> DataFrame:
+    return value_tables.channel_class_values(read_table(spark, folder, "chat_exports"))
+
+
+def flow_last_step(spark: SparkSession, folder: str) -> DataFrame:
+    return value_tables.flow_last_step_values(read_table(spark, folder, "chat_exports"))
+
+
+def default_report_month(spark: SparkSession, folder: str) -> DataFrame:
+    return requests.settled_months(read_table(spark, folder, "report_requests"))
+
+
+# --- publishing ---------------------------------------------------------------------
+
+def _clients(raw: DataFrame) -> list[str]:
+    """Client ids of the input; one row per client, bounded by the client count."""
+    return sorted(r[0] for r in raw.select("client_id").distinct().collect())
+
+
+def parquet_sink(
+    spark: SparkSession, folder: str, root: str | None = None, month: int = DEFAULT_REPORT_MONTH
+) -> DataFrame:
+    """Publish the hourly volume report per client and return what reads back."""
+    root = root or fresh_dir(spark, "reports")
+    raw = read_table(spark, folder, "chat_exports")
+    report = reports.hourly_volume(typed_chats(raw), month)
+    paths = publish.publish_per_client(report, _clients(raw), root, month, "hourly_metrics")
+    return publish.read_back(spark, root, month, "hourly_metrics", paths)
+
+
+def report_preview(spark: SparkSession, folder: str, month: int = DEFAULT_REPORT_MONTH) -> DataFrame:
+    """The first ten hours of each client's hourly volume, shown instead of written."""
+    return publish.preview(reports.hourly_volume(load_chats(spark, folder), month), ["hour"], 10)
+
+
+def report_suite(
+    spark: SparkSession, folder: str, root: str | None = None, month: int = DEFAULT_REPORT_MONTH
+) -> DataFrame:
+    """Publish all ten reports for every client and return the rows read back per folder."""
+    check_report_month(month)
+    root = root or fresh_dir(spark, "reports")
+    raw = read_table(spark, folder, "chat_exports")
+    chats = typed_chats(raw)
+    clients = _clients(raw)
+    result = publish.publish_suite(chats, clients, root, month, has_menu="main_menu" in raw.columns)
+    return publish.suite_row_counts(spark, result, clients)
+
+
+# --- month-wide views ---------------------------------------------------------------
+
+def all_months_hourly_volume(spark: SparkSession, folder: str) -> DataFrame:
+    return loads.all_months_hourly_volume(load_chats(spark, folder))
+
+
+def peak_hour(spark: SparkSession, folder: str) -> DataFrame:
+    return loads.peak_hour(loads.all_months_hourly_volume(load_chats(spark, folder)))
