@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chatlens.config import DEFAULT_REPORT_MONTH
 from chatlens.functions.months import check_report_month
 from chatlens.operators import loads, reports, requests, value_tables
-from chatlens.plans import publish
+from chatlens.plans import publish, scheduling
 from chatlens.plans.workspace import fresh_dir
 from chatlens.sources.typed import load_chats, read_table, typed_chats
 
@@ -143,3 +143,29 @@ def all_months_hourly_volume(spark: SparkSession, folder: str) -> DataFrame:
 
 def peak_hour(spark: SparkSession, folder: str) -> DataFrame:
     return loads.peak_hour(loads.all_months_hourly_volume(load_chats(spark, folder)))
+
+
+def client_report_bundle(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Publish the ten reports for every client and every report month 1-12 from one
+    read of the input, and return the rows read back per client, month and report."""
+    root = root or fresh_dir(spark, "bundle")
+    raw = read_table(spark, folder, "chat_exports")
+    chats = typed_chats(raw).persist()
+    try:
+        targets = [publish.Target(root, c, m) for c in _clients(raw) for m in range(1, 13)]
+        written = publish.publish_targets(chats, targets, has_menu="main_menu" in raw.columns)
+    finally:
+        chats.unpersist()
+    return publish.target_row_counts(spark, written).drop("root")
+
+
+def scheduled_report_runs(spark: SparkSession, folder: str, resolve_root=lambda p: p) -> DataFrame:
+    """Validate the report requests, settle months and publish accepted requests."""
+    outcome, _ = scheduling.run_requests(
+        spark,
+        read_table(spark, folder, "report_requests"),
+        read_table(spark, folder, "accounts"),
+        read_table(spark, folder, "chat_exports"),
+        resolve_root=resolve_root,
+    )
+    return outcome
