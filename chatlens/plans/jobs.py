@@ -15,6 +15,7 @@ from chatlens.functions.months import check_report_month
 from chatlens.operators import loads, reports, requests, value_tables
 from chatlens.plans import publish, scheduling
 from chatlens.plans.workspace import fresh_dir
+from chatlens.sources import export_lines
 from chatlens.sources.typed import load_chats, read_table, typed_chats
 
 
@@ -169,3 +170,17 @@ def scheduled_report_runs(spark: SparkSession, folder: str, resolve_root=lambda
         resolve_root=resolve_root,
     )
     return outcome
+
+
+# --- raw export files -----------------------------------------------------------------
+
+def export_header_check(spark: SparkSession, folder: str) -> DataFrame:
+    return export_lines.export_header_check(read_table(spark, folder, "export_lines"))
+
+
+def menu_column_discovery(spark: SparkSession, folder: str) -> DataFrame:
+    return export_lines.menu_column_discovery(read_table(spark, folder, "export_lines"))
+
+
+def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return export_lines.csv_scan(read_table(spark, folder, "export_lines"))
