@@ -9,13 +9,14 @@ leave the action to the caller, except where a job's purpose is to write output.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chatlens.config import DEFAULT_REPORT_MONTH
 from chatlens.functions.months import check_report_month
-from chatlens.operators import loads, reports, requests, value_tables
-from chatlens.plans import publish, scheduling
+from chatlens.operators import loads, quality, reports, requests, value_tables, versions
+from chatlens.plans import incremental, publish, scheduling
 from chatlens.plans.workspace import fresh_dir
-from chatlens.sources import export_lines
+from chatlens.sources import csv_files, export_lines
 from chatlens.sources.typed import load_chats, read_table, typed_chats
 
 
@@ -184,3 +185,80 @@ def menu_column_discovery(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     return export_lines.csv_scan(read_table(spark, folder, "export_lines"))
+
+
+def csv_round_trip(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Write each client's export rows as CSV under ``<root>/<client_id>``, read them
+    back with header checks and return the monthly chat summary of what was read.
+
+    The client id of a read row comes from its folder."""
+    root = (root or fresh_dir(spark, "csv-exports")).rstrip("/")
+    raw = read_table(spark, folder, "chat_exports").persist()
+    try:
+        clients = _clients(raw)
+        tasks = [
+            (lambda c=c: csv_files.write_export_files(
+                raw.filter(F.col("client_id") == F.lit(c)), f"{root}/{publish.check_client_id(c)}"))
+            for c in clients
+        ]
+        publish._run_parallel(tasks, 16)
+    finally:
+        raw.unpersist()
+    back = csv_files.read_export_files(spark, [f"{root}/{c}" for c in clients])
+    client = F.regexp_extract("file_name", r"\Q" + root.split(":", 1)[-1] + r"\E/(.+)/[^/]+$", 1)
+    return reports.monthly_chat_summary(typed_chats(back.withColumn("client_id", client)))
+
+
+# --- data quality and versions --------------------------------------------------------
+
+def bad_row_quarantine(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write rows with unreadable fields to their own table and return it; the
+    canonical table keeps every row with those values as NULL."""
+    path = output or fresh_dir(spark, "quarantine")
+    quality.bad_row_quarantine(read_table(spark, folder, "chat_exports")).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def export_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.export_quality_profile(read_table(spark, folder, "chat_exports"))
+
+
+def duplicate_export_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_export_rows(read_table(spark, folder, "chat_exports"))
+
+
+def user_id_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.user_id_variants(read_table(spark, folder, "chat_exports"))
+
+
+def export_file_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.export_file_manifest(read_table(spark, folder, "chat_exports"))
+
+
+def account_export_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.account_export_coverage(
+        read_table(spark, folder, "accounts"), read_table(spark, folder, "chat_exports")
+    )
+
+
+def late_export_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.late_export_rows(load_chats(spark, folder))
+
+
+def report_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.report_restatements(load_chats(spark, folder))
+
+
+def latest_chat_versions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the current-version chat table (replacing any earlier one) and return it."""
+    path = output or fresh_dir(spark, "current-chats")
+    versions.latest_chat_versions(read_table(spark, folder, "chat_exports")).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def incremental_export_merge(spark: SparkSession, folder: str, state: str | None = None, batches: int = 4) -> DataFrame:
+    """Merge export files into the current-version table in arrival order, a batch
+    per run, resuming from ``state``; returns the merged table's key columns."""
+    state = state or fresh_dir(spark, "merge-state")
+    table = incremental.merge_in_batches(spark, read_table(spark, folder, "chat_exports"), state, batches)
+    return table.select("client_id", "room_code", "file_name", "exported_at", "versions")
