@@ -64,27 +64,45 @@ def _recurring_flag(count_col: str, user_col: str = "user_id") -> Column:
     return F.when(F.col(count_col) > 1, F.when(F.col(user_col).isNotNull(), 1).otherwise(0))
 
 
-def monthly_chat_summary(chats: DataFrame, config: ReportConfig = DEFAULT) -> DataFrame:
+def chat_summary(chats: DataFrame, keys: dict[str, Column], config: ReportConfig = DEFAULT) -> DataFrame:
     """Resolved chat volume, unique and recurring users and the bot/agent split per
-    client and month of chat end."""
+    client and the given period keys (name -> expression over the chat end time).
+
+    Recurring users come from a first aggregate per (client, period, user) whose
+    counts are summed again per (client, period); a user with more than one chat
+    adds 1, the NULL user 0, and periods where no group repeats stay NULL, as does
+    the NULL period."""
+    names = list(keys)
     per_user = (
         chats.filter(_resolved(config))
-        .groupBy(CLIENT, F.month("ended_at").alias("month"), "user_id")
+        .groupBy(CLIENT, *[e.alias(n) for n, e in keys.items()], "user_id")
         .agg(
             _chats().alias("n"),
             _chats(_bot(config)).alias("bot"),
             _chats(_agent(config)).alias("agent"),
         )
     )
-    return per_user.groupBy(CLIENT, "month").agg(
+    period_known = F.col(names[-1]).isNotNull()
+    return per_user.groupBy(CLIENT, *names).agg(
         F.sum("n").alias("incoming_chats"),
         F.count("user_id").alias("unique_users"),
-        F.when(F.col("month").isNotNull(), F.sum(_recurring_flag("n"))).cast("bigint").alias("recurring_users"),
+        F.when(period_known, F.sum(_recurring_flag("n"))).cast("bigint").alias("recurring_users"),
         F.sum("bot").alias("closed_by_bot"),
         F.sum("agent").alias("closed_by_agent"),
     )
 
 
+def monthly_chat_summary(chats: DataFrame, config: ReportConfig = DEFAULT) -> DataFrame:
+    """Resolved chat volume, unique and recurring users and the bot/agent split per
+    client and month number of chat end (years merged)."""
+    return chat_summary(chats, {"month": F.month("ended_at")}, config)
+
+
+def year_month_chat_summary(chats: DataFrame, config: ReportConfig = DEFAULT) -> DataFrame:
+    """The monthly chat summary keyed by calendar year and month."""
+    return chat_summary(chats, {"year": F.year("ended_at"), "month": F.month("ended_at")}, config)
+
+
 def repeat_users(chats: DataFrame, config: ReportConfig = DEFAULT) -> DataFrame:
     """Per client and month: users with more than one resolved chat, counted before
     any combination with the monthly totals. Months where no (month, user) group

@@ -13,9 +13,23 @@ from pyspark.sql import functions as F
 
 from chatlens.config import DEFAULT_REPORT_MONTH
 from chatlens.functions.months import check_report_month
-from chatlens.operators import loads, quality, reports, requests, value_tables, versions
+from chatlens.operators import (
+    activity,
+    agents,
+    comments,
+    csat,
+    estimates,
+    flows,
+    loads,
+    quality,
+    reports,
+    requests,
+    trends,
+    value_tables,
+    versions,
+)
 from chatlens.plans import incremental, publish, scheduling
-from chatlens.plans.workspace import fresh_dir
+from chatlens.plans.workspace import checkpoint_root, fresh_dir
 from chatlens.sources import csv_files, export_lines
 from chatlens.sources.typed import load_chats, read_table, typed_chats
 
@@ -262,3 +276,121 @@ def incremental_export_merge(spark: SparkSession, folder: str, state: str | None
     state = state or fresh_dir(spark, "merge-state")
     table = incremental.merge_in_batches(spark, read_table(spark, folder, "chat_exports"), state, batches)
     return table.select("client_id", "room_code", "file_name", "exported_at", "versions")
+
+
+# --- user activity ----------------------------------------------------------------------
+
+def user_activity_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.user_activity_profile(load_chats(spark, folder))
+
+
+def monthly_user_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.monthly_user_retention(load_chats(spark, folder))
+
+
+def user_chat_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Contact sessions over distinct export rows (exact repeats count once)."""
+    return activity.user_chat_sessions(typed_chats(read_table(spark, folder, "chat_exports").distinct()))
+
+
+def repeat_contact_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.repeat_contact_rate(load_chats(spark, folder))
+
+
+# --- bot scripts --------------------------------------------------------------------------
+
+def flow_step_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    return flows.flow_step_transitions(load_chats(spark, folder))
+
+
+def flow_depth_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    return flows.flow_depth_funnel(load_chats(spark, folder))
+
+
+def flow_step_importance(spark: SparkSession, folder: str) -> DataFrame:
+    checkpoint_root(spark)
+    return flows.flow_step_importance(flows.flow_step_transitions(load_chats(spark, folder)))
+
+
+# --- closing comments -----------------------------------------------------------------
+
+def closing_comment_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return comments.closing_comment_groups(load_chats(spark, folder))
+
+
+def closing_comment_terms(spark: SparkSession, folder: str) -> DataFrame:
+    return comments.closing_comment_terms(load_chats(spark, folder))
+
+
+def top_closing_comments(spark: SparkSession, folder: str, month: int = DEFAULT_REPORT_MONTH) -> DataFrame:
+    return comments.top_closing_comments(load_chats(spark, folder), month)
+
+
+def approx_frequent_comments(spark: SparkSession, folder: str) -> DataFrame:
+    return comments.frequent_closing_comments(load_chats(spark, folder))
+
+
+# --- trends -----------------------------------------------------------------------------
+
+def year_month_chat_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.year_month_chat_summary(load_chats(spark, folder))
+
+
+def six_month_window_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.six_month_window_summary(load_chats(spark, folder))
+
+
+def monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.monthly_trend(load_chats(spark, folder))
+
+
+def daily_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.daily_volume_anomalies(load_chats(spark, folder))
+
+
+def industry_monthly_volume(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.industry_monthly_volume(load_chats(spark, folder), read_table(spark, folder, "accounts"))
+
+
+def chat_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.chat_volume_forecast(load_chats(spark, folder))
+
+
+# --- agents and surveys -----------------------------------------------------------------
+
+def agent_hourly_load(spark: SparkSession, folder: str) -> DataFrame:
+    return agents.agent_hourly_load(load_chats(spark, folder))
+
+
+def first_response_sla(spark: SparkSession, folder: str) -> DataFrame:
+    return agents.first_response_sla(load_chats(spark, folder))
+
+
+def agent_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    return agents.agent_scorecard(load_chats(spark, folder))
+
+
+def csat_by_recipe(spark: SparkSession, folder: str) -> DataFrame:
+    return csat.csat_by_recipe(load_chats(spark, folder))
+
+
+def csat_by_channel_device(spark: SparkSession, folder: str) -> DataFrame:
+    return csat.csat_by_channel_device(load_chats(spark, folder))
+
+
+# --- estimates and samples --------------------------------------------------------------
+
+def approx_unique_users(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_unique_users(load_chats(spark, folder))
+
+
+def approx_first_response_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_first_response_quantiles(load_chats(spark, folder))
+
+
+def chat_audit_sample(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.chat_audit_sample(read_table(spark, folder, "chat_exports"))
+
+
+def os_version_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.os_version_mix(load_chats(spark, folder))
