@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatlens.config import DEFAULT, ReportConfig
@@ -109,33 +109,7 @@ def flow_step_importance(
 
     ranks = nodes.select("client_id", "step", "S", "out_weight", (1.0 / F.col("S")).alias("rank"))
     for i in range(1, max_iterations + 1):
-        flow_in = (
-            ranks.select("client_id", F.col("step").alias("src"), "rank")
-            .join(links, ["client_id", "src"])
-            .groupBy("client_id", F.col("dst").alias("step"))
-            .agg(F.sum(F.col("rank") * F.col("share")).alias("inflow"))
-        )
-        dangling = (
-            ranks.filter(F.col("out_weight") == 0)
-            .groupBy("client_id")
-            .agg(F.sum("rank").alias("dangling"))
-        )
-        new = (
-            ranks.select("client_id", "step", "S", "out_weight", F.col("rank").alias("old"))
-            .join(flow_in, ["client_id", "step"], "left")
-            .join(dangling, "client_id", "left")
-            .select(
-                "client_id",
-                "step",
-                "S",
-                "out_weight",
-                "old",
-                (
-                    (1 - damping) / F.col("S")
-                    + damping * (F.coalesce("inflow", F.lit(0.0)) + F.coalesce("dangling", F.lit(0.0)) / F.col("S"))
-                ).alias("rank"),
-            )
-        )
+        new = _pagerank_step(ranks, links, damping)
         if i % check_every == 0 or i == max_iterations:
             new = new.checkpoint()
             delta = new.agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0]
@@ -145,3 +119,35 @@ def flow_step_importance(
         else:
             ranks = new.drop("old")
     return ranks.select("client_id", "step", "rank", "out_weight")
+
+
+def _pagerank_step(ranks: DataFrame, links: DataFrame, damping: float) -> DataFrame:
+    """One power iteration that reads ``ranks`` once, so stacked iterations grow the
+    plan linearly. Every joined row sends its rank share to the edge target and its
+    own rank back to itself (as ``old``); a node without edges sends its rank to the
+    client's dangling pool, which a window spreads over all its nodes."""
+    joined = ranks.withColumnRenamed("step", "src").join(links, ["client_id", "src"], "left")
+    to_target = F.when(
+        F.col("dst").isNotNull(),
+        F.struct(F.col("dst").alias("key"), (F.col("rank") * F.col("share")).alias("v"),
+                 F.lit(None).cast("double").alias("old"), F.lit(None).cast("double").alias("dang"),
+                 F.lit(None).cast("bigint").alias("S"), F.lit(None).cast("bigint").alias("out_weight")),
+    ).otherwise(
+        F.struct(F.lit(None).cast("string").alias("key"), F.lit(0.0).alias("v"),
+                 F.lit(None).cast("double").alias("old"), F.col("rank").alias("dang"),
+                 F.lit(None).cast("bigint").alias("S"), F.lit(None).cast("bigint").alias("out_weight"))
+    )
+    to_self = F.struct(F.col("src").alias("key"), F.lit(0.0).alias("v"), F.col("rank").alias("old"),
+                       F.lit(None).cast("double").alias("dang"), F.col("S").cast("bigint").alias("S"),
+                       F.col("out_weight").cast("bigint").alias("out_weight"))
+    msgs = joined.select("client_id", F.explode(F.array(to_target, to_self)).alias("m")).select("client_id", "m.*")
+    per_key = msgs.groupBy("client_id", "key").agg(
+        F.sum("v").alias("inflow"), F.max("old").alias("old"), F.sum("dang").alias("dang"),
+        F.max("S").alias("S"), F.max("out_weight").alias("out_weight"),
+    )
+    pool = F.coalesce(F.sum("dang").over(Window.partitionBy("client_id")), F.lit(0.0))
+    spread = per_key.withColumn("pool", pool).filter(F.col("key").isNotNull())
+    rank = (1 - damping) / F.col("S") + damping * (F.col("inflow") + F.col("pool") / F.col("S"))
+    return spread.select(
+        "client_id", F.col("key").alias("step"), "S", "out_weight", "old", rank.alias("rank")
+    )
