@@ -12,20 +12,23 @@ TYPED_CHATS_CTE = r"""
 WITH typed AS (
   SELECT
     client_id,
+    file_name,
+    exported_at,
+    chat_end_time AS raw_end,
     room_code,
     room_status AS status,
     CASE WHEN regexp_full_match(chat_end_time, '\d{2}-\d{2}-\d{4} \d{2}:\d{2}:\d{2}')
-              AND CAST(substr(chat_end_time, 18, 2) AS INTEGER) < 60
+              AND TRY_CAST(substr(chat_end_time, 18, 2) AS INTEGER) < 60
          THEN try_strptime(chat_end_time, '%d-%m-%Y %H:%M:%S') END AS ended_at,
     user_id,
     closed_by,
     user_os,
     chat_channel AS channel,
     CASE WHEN regexp_full_match(csat_triggered_at, '\d{2}-\d{2}-\d{4} \d{2}:\d{2}:\d{2}')
-              AND CAST(substr(csat_triggered_at, 18, 2) AS INTEGER) < 60
+              AND TRY_CAST(substr(csat_triggered_at, 18, 2) AS INTEGER) < 60
          THEN try_strptime(csat_triggered_at, '%d-%m-%Y %H:%M:%S') END AS csat_triggered_at,
     CASE WHEN regexp_full_match(csat_submitted_at, '\d{2}-\d{2}-\d{4} \d{2}:\d{2}:\d{2}')
-              AND CAST(substr(csat_submitted_at, 18, 2) AS INTEGER) < 60
+              AND TRY_CAST(substr(csat_submitted_at, 18, 2) AS INTEGER) < 60
          THEN try_strptime(csat_submitted_at, '%d-%m-%Y %H:%M:%S') END AS csat_submitted_at,
     CASE WHEN regexp_full_match(csat_score, '[+-]?(\d+\.?\d*|\.\d+)')
          THEN TRY_CAST(csat_score AS DOUBLE) END AS csat_score,

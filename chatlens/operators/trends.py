@@ -27,7 +27,7 @@ def six_month_window_summary(chats: DataFrame, months: int = 6, config: ReportCo
     chats in the month, chats and distinct users in it and the five months before.
 
     Each distinct (client, user, month) is fanned out to the six windows it falls
-    in, so distinct users per window are one aggregate, not a self-join."""
+    in, so distinct users per window are one distinct aggregate, not a self-join."""
     kept = _resolved_with_end(chats, config).select("client_id", "user_id", "room_code", _month_index("ended_at").alias("m"))
     month_chats = kept.groupBy("client_id", "m").agg(F.count("room_code").alias("month_chats"))
     span = month_chats.groupBy("client_id").agg(F.min("m").alias("lo"), F.max("m").alias("hi"))
@@ -38,7 +38,7 @@ def six_month_window_summary(chats: DataFrame, months: int = 6, config: ReportCo
         .distinct()
         .select("client_id", "user_id", F.explode(F.sequence("m", F.col("m") + (months - 1))).alias("m"))
         .groupBy("client_id", "m")
-        .agg(F.count(F.lit(1)).alias("window_users"))
+        .agg(F.count_distinct("user_id").alias("window_users"))
     )
     base = calendar.join(month_chats, ["client_id", "m"], "left").join(users, ["client_id", "m"], "left")
     w = Window.partitionBy("client_id").orderBy("m").rangeBetween(-(months - 1), 0)
