@@ -82,6 +82,13 @@ def chat_summary(chats: DataFrame, keys: dict[str, Column], config: ReportConfig
             _chats(_agent(config)).alias("agent"),
         )
     )
+    return summary_from_user_counts(per_user, names)
+
+
+def summary_from_user_counts(per_user: DataFrame, periods: list[str] | None = None) -> DataFrame:
+    """Second level of the chat summary: from (client, period..., user) rows with chat
+    counts ``n``, ``bot`` and ``agent`` to one row per client and period."""
+    names = periods or ["month"]
     period_known = F.col(names[-1]).isNotNull()
     return per_user.groupBy(CLIENT, *names).agg(
         F.sum("n").alias("incoming_chats"),
