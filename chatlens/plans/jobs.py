@@ -21,6 +21,7 @@ from chatlens.operators import (
     estimates,
     flows,
     loads,
+    models,
     quality,
     reports,
     requests,
@@ -394,3 +395,29 @@ def chat_audit_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 def os_version_mix(spark: SparkSession, folder: str) -> DataFrame:
     return estimates.os_version_mix(load_chats(spark, folder))
+
+
+# --- learned models -------------------------------------------------------------------
+
+def csat_submission_model(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Train the submission model on earlier surveys, save it, and write and return
+    the submission probability of later surveys."""
+    work = work or fresh_dir(spark, "csat-submission-model")
+    model, later = models.train_submission_model(load_chats(spark, folder))
+    model.write().overwrite().save(f"{work}/model")
+    models.score_submissions(model, later).drop("label").write.mode("overwrite").parquet(f"{work}/scores")
+    return spark.read.parquet(f"{work}/scores")
+
+
+def csat_score_model(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Train the score model on earlier submissions, save it, and write and return
+    predictions for later submissions."""
+    work = work or fresh_dir(spark, "csat-score-model")
+    model, later = models.train_score_model(load_chats(spark, folder))
+    model.write().overwrite().save(f"{work}/model")
+    models.predict_scores(model, later).drop("label").write.mode("overwrite").parquet(f"{work}/predictions")
+    return spark.read.parquet(f"{work}/predictions")
+
+
+def agent_response_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return models.agent_response_clusters(load_chats(spark, folder))
