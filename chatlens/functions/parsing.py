@@ -29,7 +29,7 @@ def parse_timestamp(text: Column | str) -> Column:
     s = _col(text)
 
     def field(pos: int, length: int) -> Column:
-        return F.substring(s, pos, length).cast("int")
+        return F.substring(s, pos, length).try_cast("int")
 
     second = field(18, 2)
     value = F.try_make_timestamp_ntz(

@@ -30,9 +30,9 @@ def flow_step_transitions(chats: DataFrame, config: ReportConfig = DEFAULT) -> D
             lambda i: F.struct(F.element_at("steps", i).alias("a"), F.element_at("steps", i + 1).alias("b")),
         ),
     )
-    with_pairs = with_steps.select("client_id", "recipe_name", "n", pairs.alias("pairs")).filter(
-        F.col("pairs").isNotNull()
-    )
+    # No filter on the pairs: it would be pushed below the aggregate and evaluated per
+    # raw row. A path with one step has NULL pairs, which explode turns into no rows.
+    with_pairs = with_steps.select("client_id", "recipe_name", "n", pairs.alias("pairs"))
     exploded = with_pairs.select(
         "client_id",
         "recipe_name",
