@@ -1,6 +1,6 @@
 """Approximate aggregates and reproducible sampling.
 
-These trade exactness for bounded memory: HyperLogLog++ sketches for distinct users
+These trade exactness for bounded memory: HyperLogLog sketches for distinct users
 and Greenwald-Khanna summaries for quantiles merge across partitions, so a group of
 any size costs a fixed-size state per partition.
 """
@@ -15,15 +15,19 @@ from chatlens.functions.classify import device_family, os_major_version
 from chatlens.operators.reports import agent_chat_filter
 
 
-def approx_unique_users(chats: DataFrame, rsd: float = 0.01, config: ReportConfig = DEFAULT) -> DataFrame:
-    """Per client and month of chat end: resolved rows (exact) and an HLL++ estimate
-    of distinct users (relative standard deviation ``rsd``)."""
+def approx_unique_users(chats: DataFrame, lg_k: int = 14, config: ReportConfig = DEFAULT) -> DataFrame:
+    """Per client and month of chat end: resolved rows (exact) and a HyperLogLog
+    estimate of distinct users.
+
+    The DataSketches HLL sketch with 2^lg_k buckets (about 0.8% relative error at
+    lg_k = 14) keeps small groups as exact coupon lists, so a group of a few users
+    is counted exactly rather than losing one to a bucket collision."""
     return (
         chats.filter(F.col("status") == config.resolved_status)
         .groupBy("client_id", F.month("ended_at").alias("month"))
         .agg(
             F.count(F.lit(1)).alias("rows"),
-            F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_users"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("double").alias("approx_users"),
         )
     )
 
