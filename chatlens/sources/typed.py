@@ -97,6 +97,20 @@ def read_table(spark, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread(spark, raw: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A few large unsplittable files (one Parquet row group, a multi-line CSV file)
+    are read by one task each, which would leave the per-row parsing on a few
+    cores. Round-robin repartitioning to the default parallelism fixes that; the
+    optimizer still pushes filters and column pruning below it, so only needed rows
+    and columns move. A scan that is already wide is left alone (no shuffle)."""
+    target = spark.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() < target:
+        return raw.repartition(target)
+    return raw
+
+
 def load_chats(spark, folder: str) -> DataFrame:
     """Canonical chat table of the ``chat_exports`` table in ``folder``."""
-    return typed_chats(read_table(spark, folder, "chat_exports"))
+    return typed_chats(spread(spark, read_table(spark, folder, "chat_exports")))
