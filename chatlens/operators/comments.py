@@ -109,3 +109,98 @@ def frequent_closing_comments(chats: DataFrame, share: float = 0.01, config: Rep
         .filter(F.col("est_count") >= F.lit(share) * F.col("kept_rows"))
         .select("client_id", "closing_comment", "est_count", "kept_rows")
     )
+
+
+def _shingle_text(text: str | None) -> str | None:
+    """Folded comment without accents or punctuation, for character shingles."""
+    if text is None:
+        return None
+    folded = unicodedata.normalize("NFKD", fold_text(text))
+    kept = "".join(ch for ch in folded if not unicodedata.combining(ch))
+    return " ".join("".join(ch if ch.isalnum() else " " for ch in kept).split())
+
+
+def _shingle_series(texts: pd.Series) -> pd.Series:
+    return texts.map(_shingle_text, na_action="ignore")
+
+
+def closing_comment_near_duplicates(
+    chats: DataFrame,
+    n: int = 3,
+    tables: int = 24,
+    rows_per_band: int = 4,
+    max_rounds: int = 30,
+    seed: int = 11,
+    config: ReportConfig = DEFAULT,
+) -> DataFrame:
+    """Cluster each client's closing comments that say nearly the same thing.
+
+    Comments are folded (NFKC, case, spacing), stripped of accents and punctuation,
+    cut into character ``n``-grams and MinHashed. ``tables`` hash values are grouped
+    into bands of ``rows_per_band``; two comments sharing any band are likely to have
+    high n-gram overlap. Clusters are the connected components of the
+    comment-band graph, found by propagating the smallest comment id along
+    comment -> band -> comment edges with joins and aggregates (no candidate pairs
+    are materialized). One row per client and distinct comment text, with its
+    cluster's representative text (the smallest member) and the chats in the cluster.
+    """
+    from pyspark.ml.feature import HashingTF, MinHashLSH, NGram
+
+    per_text = (
+        chats.filter(F.col("closing_comment").isNotNull())
+        .groupBy("client_id", "closing_comment")
+        .agg(F.count("room_code").alias("chats"))
+        .withColumn("shingled", pandas_udf(_shingle_series, "string")("closing_comment"))
+    )
+    chars = per_text.withColumn(
+        "chars", F.split(F.concat(F.lit(" "), F.coalesce("shingled", F.lit("")), F.lit(" ")), "")
+    )
+    grams = NGram(n=n, inputCol="chars", outputCol="grams").transform(chars)
+    tf = HashingTF(inputCol="grams", outputCol="tf", numFeatures=1 << 18, binary=True).transform(grams)
+    usable = tf.filter(F.size("grams") > 0)
+    model = MinHashLSH(inputCol="tf", outputCol="mh", numHashTables=tables, seed=seed).fit(usable)
+    from pyspark.ml.functions import vector_to_array
+
+    hashed = model.transform(usable).select(
+        "client_id", "closing_comment", "chats",
+        F.transform("mh", lambda v: vector_to_array(v)[0]).alias("h"),
+    )
+    bands = hashed.select(
+        "client_id", "closing_comment",
+        F.explode(F.transform(
+            F.sequence(F.lit(0), F.lit(tables // rows_per_band - 1)),
+            lambda b: F.concat_ws(":", b.cast("string"),
+                                  F.array_join(F.slice("h", b * rows_per_band + 1, rows_per_band).cast("array<string>"), ",")),
+        )).alias("band"),
+    ).distinct().checkpoint()
+
+    labels = hashed.select("client_id", "closing_comment", F.col("closing_comment").alias("label")).checkpoint()
+    for _ in range(max_rounds):
+        band_min = labels.join(bands, ["client_id", "closing_comment"]).groupBy("client_id", "band").agg(
+            F.min("label").alias("label")
+        )
+        new = (
+            bands.join(band_min, ["client_id", "band"])
+            .groupBy("client_id", "closing_comment")
+            .agg(F.min("label").alias("new_label"))
+            .join(labels, ["client_id", "closing_comment"])
+            .select("client_id", "closing_comment", F.least("label", "new_label").alias("label"),
+                    (F.col("new_label") < F.col("label")).alias("changed"))
+            .checkpoint()
+        )
+        changed = new.filter("changed").limit(1).count()
+        labels = new.drop("changed")
+        if changed == 0:
+            break
+    clustered = labels.join(hashed.select("client_id", "closing_comment", "chats"), ["client_id", "closing_comment"])
+    leftovers = per_text.join(hashed.select("client_id", "closing_comment"), ["client_id", "closing_comment"], "left_anti")
+    clustered = clustered.unionByName(
+        leftovers.select("client_id", "closing_comment", F.col("closing_comment").alias("label"), "chats")
+    )
+    sizes = clustered.groupBy("client_id", "label").agg(
+        F.count(F.lit(1)).alias("cluster_texts"), F.sum("chats").alias("cluster_chats")
+    )
+    return clustered.join(sizes, ["client_id", "label"]).select(
+        "client_id", "closing_comment", F.col("label").alias("cluster_key"), "chats",
+        "cluster_texts", F.col("cluster_chats").cast("bigint").alias("cluster_chats"),
+    )

@@ -421,3 +421,8 @@ def csat_score_model(spark: SparkSession, folder: str, work: str | None = None)
 
 def agent_response_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return models.agent_response_clusters(load_chats(spark, folder))
+
+
+def closing_comment_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    checkpoint_root(spark)
+    return comments.closing_comment_near_duplicates(load_chats(spark, folder))
