@@ -80,13 +80,25 @@ def closing_comment_terms(chats: DataFrame, config: ReportConfig = DEFAULT) -> D
     )
 
 
-def top_closing_comments(chats: DataFrame, month: int, k: int = 5, config: ReportConfig = DEFAULT) -> DataFrame:
+def top_closing_comments(
+    chats: DataFrame, month: int, k: int = 5, buckets: int = 64, config: ReportConfig = DEFAULT
+) -> DataFrame:
     """The ``k`` most frequent exact closing comments of the month's resolved
-    bot-closed chats per client; ties go to the smaller text by code point."""
+    bot-closed chats per client; ties go to the smaller text by code point.
+
+    Two-phase top-k: comments are first ranked within (client, hash bucket of the
+    text), keeping ``k`` per bucket, and the final ranking per client sees at most
+    ``k * buckets`` candidates. A client with millions of distinct comments is thus
+    never sorted in one task. The result equals a direct ranking, because any
+    comment in a client's top k is in the top k of its own bucket."""
+    order = [F.desc("total_chats"), F.asc("closing_comment")]
     reasons = bot_closure_reasons(chats, month, config).filter(F.col("closing_comment").isNotNull())
-    w = Window.partitionBy("client_id").orderBy(F.desc("total_chats"), F.asc("closing_comment"))
+    salted = reasons.withColumn("bucket", F.pmod(F.xxhash64("closing_comment"), F.lit(buckets)))
+    local = Window.partitionBy("client_id", "bucket").orderBy(*order)
+    candidates = salted.withColumn("r", F.row_number().over(local)).filter(F.col("r") <= k)
+    final = Window.partitionBy("client_id").orderBy(*order)
     return (
-        reasons.withColumn("rank", F.row_number().over(w))
+        candidates.withColumn("rank", F.row_number().over(final))
         .filter(F.col("rank") <= k)
         .select("client_id", "rank", "closing_comment", "total_chats")
     )
@@ -96,16 +108,17 @@ def frequent_closing_comments(chats: DataFrame, share: float = 0.01, config: Rep
     """Closing comments of bot-closed chats (any status) making up at least ``share``
     of a client's kept rows, with their count and the client's kept-row total.
 
-    One scan with map-side partial counts per (client, comment); the per-client
-    total is a window over those partial results, not a second scan."""
+    One scan with map-side partial counts per (client, comment). The per-client
+    totals are an aggregate of those counts (one row per client), joined back by
+    client, so a client with many distinct comments is never gathered in one task."""
     counts = (
         chats.filter((F.col("closed_by") == config.bot_closer) & F.col("closing_comment").isNotNull())
         .groupBy("client_id", "closing_comment")
         .agg(F.count(F.lit(1)).alias("est_count"))
     )
-    total = F.sum("est_count").over(Window.partitionBy("client_id"))
+    totals = counts.groupBy("client_id").agg(F.sum("est_count").cast("bigint").alias("kept_rows"))
     return (
-        counts.withColumn("kept_rows", total.cast("bigint"))
+        counts.join(totals, "client_id")
         .filter(F.col("est_count") >= F.lit(share) * F.col("kept_rows"))
         .select("client_id", "closing_comment", "est_count", "kept_rows")
     )
