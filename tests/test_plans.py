@@ -14,6 +14,8 @@ from tests.golden import MONTH
 
 @pytest.fixture(scope="module")
 def chats(spark, data_root):
+    # Plans are read from the files themselves, not from tables other tests cached.
+    spark.catalog.clearCache()
     return load_chats(spark, os.path.join(data_root, "sf0.001"))
 
 
