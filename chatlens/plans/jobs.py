@@ -32,7 +32,7 @@ from chatlens.operators import (
 from chatlens.plans import incremental, publish, scheduling
 from chatlens.plans.workspace import checkpoint_root, fresh_dir
 from chatlens.sources import csv_files, export_lines
-from chatlens.sources.typed import load_chats, read_table, typed_chats
+from chatlens.sources.typed import load_chats, read_table, spread, typed_chats
 
 
 def monthly_chat_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,10 +146,9 @@ def report_suite(
     check_report_month(month)
     root = root or fresh_dir(spark, "reports")
     raw = read_table(spark, folder, "chat_exports")
-    chats = typed_chats(raw)
-    clients = _clients(raw)
-    result = publish.publish_suite(chats, clients, root, month, has_menu="main_menu" in raw.columns)
-    return publish.suite_row_counts(spark, result, clients)
+    result = publish.publish_suite(typed_chats(spread(spark, raw)), None, root, month,
+                                   has_menu="main_menu" in raw.columns)
+    return publish.suite_row_counts(spark, result, result.clients)
 
 
 # --- month-wide views ---------------------------------------------------------------
@@ -167,9 +166,10 @@ def client_report_bundle(spark: SparkSession, folder: str, root: str | None = No
     read of the input, and return the rows read back per client, month and report."""
     root = root or fresh_dir(spark, "bundle")
     raw = read_table(spark, folder, "chat_exports")
-    chats = typed_chats(raw).persist()
+    chats = typed_chats(spread(spark, raw)).persist()
     try:
-        targets = [publish.Target(root, c, m) for c in _clients(raw) for m in range(1, 13)]
+        clients = sorted(r[0] for r in chats.select("client_id").distinct().collect())
+        targets = [publish.Target(root, c, m) for c in clients for m in range(1, 13)]
         written = publish.publish_targets(chats, targets, has_menu="main_menu" in raw.columns)
     finally:
         chats.unpersist()
