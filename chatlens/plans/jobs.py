@@ -127,10 +127,15 @@ def parquet_sink(
     spark: SparkSession, folder: str, root: str | None = None, month: int = DEFAULT_REPORT_MONTH
 ) -> DataFrame:
     """Publish the hourly volume report per client and return what reads back."""
+    check_report_month(month)
     root = root or fresh_dir(spark, "reports")
     raw = read_table(spark, folder, "chat_exports")
-    report = reports.hourly_volume(typed_chats(raw), month)
-    paths = publish.publish_per_client(report, _clients(raw), root, month, "hourly_metrics")
+    clients = _clients(raw)
+    written = publish.publish_targets(
+        typed_chats(spread(spark, raw)), [publish.Target(root, c, month) for c in clients],
+        reports=(reports.BY_NAME["hourly_volume"],),
+    )
+    paths = {c: written[(root, c, month)]["hourly_metrics"] for c in clients}
     return publish.read_back(spark, root, month, "hourly_metrics", paths)
 
 
