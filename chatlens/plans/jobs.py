@@ -130,11 +130,14 @@ def parquet_sink(
     check_report_month(month)
     root = root or fresh_dir(spark, "reports")
     raw = read_table(spark, folder, "chat_exports")
-    clients = _clients(raw)
-    written = publish.publish_targets(
-        typed_chats(spread(spark, raw)), [publish.Target(root, c, month) for c in clients],
-        reports=(reports.BY_NAME["hourly_volume"],),
-    )
+    needed = typed_chats(spread(spark, raw)).select("client_id", "room_code", "status", "ended_at").persist()
+    try:
+        clients = sorted(r[0] for r in needed.select("client_id").distinct().collect())
+        written = publish.publish_targets(
+            needed, [publish.Target(root, c, month) for c in clients], reports=(reports.BY_NAME["hourly_volume"],)
+        )
+    finally:
+        needed.unpersist()
     paths = {c: written[(root, c, month)]["hourly_metrics"] for c in clients}
     return publish.read_back(spark, root, month, "hourly_metrics", paths)
 
