@@ -1,61 +1,83 @@
 """Merge export files into the current-version chat table, a batch of files per run.
 
-State lives in a folder as numbered snapshots, each a complete written table:
-
-    <state>/snapshot-00003/chats   current-version rows after run 3
-    <state>/snapshot-00003/files   every file merged up to run 3 (name, arrival)
-    <state>/snapshot-00003/_DONE   written last; a snapshot without it is ignored
-
-A run reads the newest complete snapshot, takes files not merged yet in arrival
-order (a file arrives at its least ``exported_at``), upserts their rows and writes
-the next snapshot. Nothing is overwritten in place, so a run that dies part-way
-leaves the previous snapshot intact and a restart simply redoes the batch; a file
-that was merged is never merged again, so versions are never double counted.
-Writing each snapshot also cuts the lineage of the growing table.
+State lives in a folder as numbered runs, each written once and never changed:
+
+    <state>/run-00003/delta   current version of every chat the run touched
+    <state>/run-00003/files   the files merged by the run (name, arrival)
+    <state>/run-00003/_DONE   written last; a run without it is ignored
+
+The current table is the newest ``delta`` row per (client_id, room_code) over the
+completed runs. A run reads the merged-file list, takes files not merged yet in
+arrival order (a file arrives at its least ``exported_at``), merges their rows
+with the current versions of the chats they touch (latest export wins; versions
+add up) and writes only those chats. Writes per run follow the new files, not the
+size of the table. A run that dies part-way has no ``_DONE`` marker: its folder is
+overwritten by the retry, so no file is merged twice and versions are never
+double counted.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from chatlens.operators.versions import KEY, VERSION_COLUMNS, latest_chat_versions, merge_versions
 
+DELTA_SCHEMA = (
+    "client_id string, room_code string, file_name string, exported_at timestamp_ntz, room_status string, "
+    "chat_end_time string, user_id string, closed_by string, closing_comment string, versions bigint"
+)
+FILES_SCHEMA = "file_name string, arrived_at timestamp_ntz"
 
-def latest_snapshot(spark: SparkSession, state: str) -> int:
-    """Number of the newest complete snapshot, 0 when there is none.
 
-    Completion markers are small JSON files, one per snapshot, read with a glob."""
+def latest_run(spark: SparkSession, state: str) -> int:
+    """Number of the newest completed run, 0 when there is none.
+
+    Completion markers are small JSON files, one per run, read with a glob."""
     try:
-        marks = spark.read.schema("snapshot int").json(f"{state.rstrip('/')}/snapshot-*/_DONE")
-        row = marks.agg(F.max("snapshot")).first()
+        marks = spark.read.schema("run int").json(f"{state.rstrip('/')}/run-*/_DONE")
+        row = marks.agg(F.max("run")).first()
     except AnalysisException:
         return 0
     return int(row[0] or 0)
 
 
-def _snapshot(state: str, n: int) -> str:
-    return f"{state.rstrip('/')}/snapshot-{n:05d}"
+def _run(state: str, n: int) -> str:
+    return f"{state.rstrip('/')}/run-{n:05d}"
+
+
+def _completed(spark: SparkSession, state: str, part: str, schema: str, upto: int) -> DataFrame:
+    """Rows of ``part`` over completed runs 1..upto, with their run number."""
+    if upto == 0:
+        return spark.createDataFrame([], schema + ", run int")
+    paths = [f"{_run(state, n)}/{part}" for n in range(1, upto + 1)]
+    frames = [spark.read.schema(schema).parquet(p).withColumn("run", F.lit(n)) for n, p in enumerate(paths, 1)]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
 
 
 def file_arrivals(raw: DataFrame) -> DataFrame:
     return raw.groupBy("file_name").agg(F.min("exported_at").alias("arrived_at"))
 
 
+def _current(spark: SparkSession, state: str, upto: int) -> DataFrame:
+    deltas = _completed(spark, state, "delta", DELTA_SCHEMA, upto)
+    picked = deltas.groupBy(*KEY).agg(
+        F.max_by(F.struct(*VERSION_COLUMNS, "versions"), F.col("run")).alias("row")
+    )
+    return picked.select(*KEY, *[F.col(f"row.{c}").alias(c) for c in (*VERSION_COLUMNS, "versions")])
+
+
 def merge_next(spark: SparkSession, raw: DataFrame, state: str, up_to=None) -> bool:
     """Merge the unmerged files that arrived at or before ``up_to`` (all when None).
 
     Returns False when there was nothing to merge."""
-    n = latest_snapshot(spark, state)
-    arrivals = file_arrivals(raw)
-    if n:
-        merged_files = spark.read.parquet(f"{_snapshot(state, n)}/files")
-        current = spark.read.parquet(f"{_snapshot(state, n)}/chats")
-    else:
-        merged_files = spark.createDataFrame([], "file_name string, arrived_at timestamp_ntz")
-        current = None
-    todo = arrivals.join(merged_files.select("file_name"), "file_name", "left_anti")
+    n = latest_run(spark, state)
+    merged = _completed(spark, state, "files", FILES_SCHEMA, n).select("file_name")
+    todo = file_arrivals(raw).join(merged, "file_name", "left_anti")
     if up_to is not None:
         todo = todo.filter(F.col("arrived_at") <= F.lit(up_to))
     todo = todo.persist()
@@ -63,14 +85,13 @@ def merge_next(spark: SparkSession, raw: DataFrame, state: str, up_to=None) -> b
         if todo.isEmpty():
             return False
         incoming = raw.join(todo.select("file_name"), "file_name", "left_semi")
-        if current is None:
-            table = latest_chat_versions(incoming)
-        else:
-            table = merge_versions(current, incoming)
-        out = _snapshot(state, n + 1)
-        table.write.mode("overwrite").parquet(f"{out}/chats")
-        merged_files.unionByName(todo).write.mode("overwrite").parquet(f"{out}/files")
-        spark.createDataFrame([(n + 1,)], "snapshot int").write.mode("overwrite").json(f"{out}/_DONE")
+        touched = incoming.filter(F.col("room_code").isNotNull()).select(*KEY).distinct()
+        previous = _current(spark, state, n).join(touched, list(KEY), "left_semi")
+        delta = merge_versions(previous, incoming) if n else latest_chat_versions(incoming)
+        out = _run(state, n + 1)
+        delta.write.mode("overwrite").parquet(f"{out}/delta")
+        todo.write.mode("overwrite").parquet(f"{out}/files")
+        spark.createDataFrame([(n + 1,)], "run int").write.mode("overwrite").json(f"{out}/_DONE")
         return True
     finally:
         todo.unpersist()
@@ -88,7 +109,7 @@ def merge_in_batches(spark: SparkSession, raw: DataFrame, state: str, batches: i
 
 
 def current_table(spark: SparkSession, state: str) -> DataFrame:
-    n = latest_snapshot(spark, state)
+    n = latest_run(spark, state)
     if not n:
-        raise FileNotFoundError(f"no complete snapshot under {state}")
-    return spark.read.parquet(f"{_snapshot(state, n)}/chats").select(*KEY, *VERSION_COLUMNS, "versions")
+        raise FileNotFoundError(f"no completed run under {state}")
+    return _current(spark, state, n)
