@@ -9,7 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatlens.llm import byte_bpe, chat_format, decontamination, languages, similar_texts, toxicity
+from chatlens.llm import (
+    byte_bpe,
+    chat_format,
+    decontamination,
+    languages,
+    licenses,
+    nearest,
+    personal_data,
+    similar_texts,
+    toxicity,
+)
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -84,3 +94,28 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= toxicity.REJECT_FROM).cast("int").alias("predicted"),
     )
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of the personal data in each document."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs, result="spans").select("doc_id", "spans")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("spans", lambda s: s["kind"].isin(*personal_data.BASE_KINDS))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, personal_data.BASE_KINDS), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices found in each document, with coverage and place of each."""
+    found = licenses.scan_licenses(_read(spark, folder, "documents").select("doc_id", "text"))
+    return found.select(
+        "doc_id", F.size("notices").cast("long").alias("n_notices"),
+        F.array_sort(F.array_distinct("notices.license")).alias("licenses"), "notices",
+    )
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth vector."""
+    vectors = _read(spark, folder, "embeddings")
+    return nearest.nearest_neighbours(vectors, vectors.filter(F.col("vec_id") % 50 == 0), k=5)
