@@ -17,6 +17,7 @@ from chatlens.llm import (
     licenses,
     nearest,
     personal_data,
+    repeated_passages,
     similar_texts,
     toxicity,
 )
@@ -119,3 +120,8 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest other vectors of every fiftieth vector."""
     vectors = _read(spark, folder, "embeddings")
     return nearest.nearest_neighbours(vectors, vectors.filter(F.col("vec_id") % 50 == 0), k=5)
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without 50-byte passages that an earlier document has."""
+    return repeated_passages.remove_repeated_passages(_read(spark, folder, "documents"), length=50, keep_bytes=False)

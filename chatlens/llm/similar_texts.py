@@ -244,3 +244,13 @@ def similar_text_groups(
     return profiles.join(found, "id", "left").select(
         F.col("id").alias(id_column), F.col("size").alias("n_shingles"), F.coalesce("least", "id").alias("component_id")
     )
+
+
+def drop_similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
+    """Keep the document with the smallest id of every group of similar texts.
+
+    Options are those of ``similar_text_groups``. Documents without words or without an id stay.
+    """
+    groups = similar_text_groups(docs, id_column, text_column, **options)
+    others = groups.filter(F.col("component_id") != F.col(id_column)).select(id_column).distinct().checkpoint()
+    return docs.join(F.broadcast(others) if others.count() <= BROADCAST_IDS else others, id_column, "left_anti").select(docs.columns)
