@@ -14,7 +14,6 @@ different components are then compared with each other.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +31,7 @@ _COUNTER_SHIFT = np.uint64(42)
 #: Posting lists of n-grams in a higher frequency class (a power of two of rows) are spread by salt.
 _WIDE_CLASS = 14
 _SALTS = 64
+_PLACES = 1 << 31
 #: Ids sent to every executor at most when texts are fetched; larger sets of ids are shuffled.
 BROADCAST_IDS = 1_000_000
 
@@ -98,50 +98,60 @@ def _frequency_classes(docs: DataFrame, words: int) -> np.ndarray:
     return classes.reshape(-1)
 
 
-def _postings(docs: DataFrame, words: int, threshold: float, orders: int) -> DataFrame:
-    """The first tokens of every set under each order, with set code, set size and place in the order."""
-    spark = docs.sparkSession
-    classes = spark.sparkContext.broadcast(_frequency_classes(docs, words))
+def _ranks(codes: np.ndarray, order: int) -> np.ndarray:
+    """How one order puts n-grams of the same frequency class."""
+    return mix(codes ^ np.uint64(0x5851F42D4C957F2D * (order + 1) % (1 << 64)))
+
+
+def _prefix_length(size: np.ndarray, threshold: float) -> np.ndarray:
+    return (size - np.ceil(threshold * size - 1e-9)).astype(np.int64) + 1
+
+
+def _prefix(codes: np.ndarray, classes: np.ndarray, order: int, threshold: float) -> np.ndarray:
+    """First tokens of one set under one order."""
+    by = np.lexsort((_ranks(codes, order), classes[(codes >> _COUNTER_SHIFT).astype(np.int64)]))
+    return codes[by[: _prefix_length(np.array(len(codes)), threshold)]]
+
+
+def _postings(docs: DataFrame, words: int, threshold: float, sent) -> DataFrame:
+    """The first tokens of every set under the first order, with set code, set size and place in the order.
+
+    Size and place share a number, as this is the largest table that is shuffled.
+    """
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes = sent.value
         for batch in batches:
             for _, rows, shingles, size in _sets(batch, words):
                 codes = _set_codes(shingles, rows)
-                rarity = classes.value[(shingles.code >> _COUNTER_SHIFT).astype(np.int64)]
-                first = np.cumsum(size) - size
-                length = size - np.ceil(threshold * size - 1e-9).astype(np.int64) + 1
-                for order in range(orders):
-                    ranks = mix(shingles.code ^ np.uint64(0x5851F42D4C957F2D * (order + 1) % (1 << 64)))
-                    by = np.lexsort((ranks, rarity, shingles.row))
-                    row = shingles.row[by]
-                    place = np.arange(len(by)) - first[row]
-                    keep = place < length[row]
-                    token, row = by[keep], row[keep]
-                    yield pa.record_batch(
-                        [
-                            pa.array(np.full(len(token), order, np.int8)),
-                            pa.array(shingles.code[token].view(np.int64)),
-                            pa.array(rarity[token] > _WIDE_CLASS),
-                            pa.array(codes[row]),
-                            pa.array(size[row].astype(np.int32)),
-                            pa.array(place[keep].astype(np.int32)),
-                        ],
-                        names=["token_order", "token", "wide", "code", "size", "place"],
-                    )
-
-    return docs.mapInArrow(prefixes, "token_order byte, token long, wide boolean, code long, size int, place int")
+                rarity = classes[(shingles.code >> _COUNTER_SHIFT).astype(np.int64)]
+                by = np.lexsort((_ranks(shingles.code, 0), rarity, shingles.row))
+                row = shingles.row[by]
+                place = np.arange(len(by)) - (np.cumsum(size) - size)[row]
+                keep = place < _prefix_length(size, threshold)[row]
+                token, row, place = by[keep], row[keep], place[keep]
+                wide = rarity[token] > _WIDE_CLASS
+                yield pa.record_batch(
+                    [
+                        pa.array(shingles.code[token].view(np.int64)),
+                        pa.array(codes[row]),
+                        pa.array(np.where(wide, -1, 1) * (size[row] * _PLACES + place + 1)),
+                    ],
+                    names=["token", "code", "spot"],
+                )
+
+    return docs.mapInArrow(prefixes, "token long, code long, spot long")
 
 
 def _shared_postings(postings: DataFrame) -> DataFrame:
     """Postings whose token another set has too, once per set. Very long lists are spread and kept whole."""
-    salt = F.when(F.col("wide"), F.pmod("code", F.lit(_SALTS))).otherwise(0)
-    by_code = Window.partitionBy("token_order", "token", "salt").orderBy("code")
+    wide, spot = F.col("spot") < 0, F.abs("spot") - 1
+    by_code = Window.partitionBy("token", F.when(wide, F.pmod("code", F.lit(_SALTS))).otherwise(0)).orderBy("code")
     return (
-        postings.withColumn("salt", salt)
-        .withColumn("before", F.first("code").over(by_code.rowsBetween(Window.unboundedPreceding, 0)))
+        postings.withColumn("before", F.first("code").over(by_code.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("after", F.lead("code").over(by_code))
-        .filter("(after is null or after != code) and (wide or before != code or after is not null)")
-        .select("token_order", "token", "code", "size", "place")
+        .filter((F.col("after").isNull() | (F.col("after") != F.col("code"))) & (wide | (F.col("before") != F.col("code")) | F.col("after").isNotNull()))
+        .select("token", "code", F.floor(spot / _PLACES).alias("size"), (spot % _PLACES).alias("place"))
     )
 
 
@@ -153,36 +163,30 @@ def _can_reach(threshold: float):
 
 def _hub_pairs(shared: DataFrame, threshold: float) -> DataFrame:
     """Each list's sets paired with one hub of the list."""
-    first = shared.filter("token_order = 0")
-    hubs = first.groupBy("token").agg(F.min(F.struct("code", "size", "place")).alias("hub")).select("token", "hub.*")
+    hubs = shared.groupBy("token").agg(F.min(F.struct("code", "size", "place")).alias("hub")).select("token", "hub.*")
     return (
-        first.alias("a").join(hubs.alias("b"), "token")
+        shared.alias("a").join(hubs.alias("b"), "token")
         .filter(F.col("a.code") != F.col("b.code")).filter(_can_reach(threshold))
         .select(F.least("a.code", "b.code").alias("a"), F.greatest("a.code", "b.code").alias("b"))
         .distinct()
     )
 
 
-def _open_pairs(shared: DataFrame, labels: DataFrame, threshold: float, orders: int) -> DataFrame:
-    """Pairs of sets in different components that share a prefix token under every order."""
+def _open_pairs(shared: DataFrame, labels: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of sets that share a prefix token but are in different components."""
     labelled = shared.join(labels.withColumnRenamed("node", "code"), "code", "left").withColumn("label", F.coalesce("label", "code"))
-    mixed = labelled.groupBy("token_order", "token").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high")
-    labelled = labelled.join(mixed.select("token_order", "token"), ["token_order", "token"])
-
-    def pairs(order: int) -> DataFrame:
-        lists = labelled.filter(F.col("token_order") == order)
-        return (
-            lists.alias("a").join(lists.alias("b"), F.col("a.token") == F.col("b.token"))
-            .filter("a.code < b.code and a.label != b.label").filter(_can_reach(threshold))
-            .select(F.col("a.code").alias("a"), F.col("b.code").alias("b"))
-            .distinct()
-        )
-
-    return reduce(lambda left, right: left.join(right, ["a", "b"]), map(pairs, range(orders)))
+    mixed = labelled.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high").select("token")
+    lists = labelled.join(mixed, "token")
+    return (
+        lists.alias("a").join(lists.alias("b"), F.col("a.token") == F.col("b.token"))
+        .filter("a.code < b.code and a.label != b.label").filter(_can_reach(threshold))
+        .select(F.col("a.code").alias("a"), F.col("b.code").alias("b"))
+        .distinct()
+    )
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, words: int, threshold: float) -> DataFrame:
-    """The pairs whose sets reach the threshold, by their exact overlap."""
+def _verified(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, words: int, threshold: float, orders: int, sent) -> DataFrame:
+    """The pairs that share a prefix token under the other orders too and whose exact overlap reaches the threshold."""
     pairs = pairs.checkpoint()
     wanted = pairs.select(F.col("a").alias("code")).union(pairs.select("b")).distinct()
     ids = profiles.join(wanted, "code").groupBy("code").agg(F.min("id").alias("id")).select("id").distinct().checkpoint()
@@ -200,8 +204,12 @@ def _verified(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, words: int
             keep = []
             for left, right in zip(batch.column("left"), batch.column("right")):
                 x, y = (np.frombuffer(side.as_buffer(), np.uint64) for side in (left, right))
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(both >= threshold * (len(x) + len(y) - both) - 1e-9)
+                likely = all(
+                    np.isin(_prefix(x, sent.value, order, threshold), _prefix(y, sent.value, order, threshold)).any()
+                    for order in range(1, orders)
+                )
+                both = len(np.intersect1d(x, y, assume_unique=True)) if likely else 0
+                keep.append(likely and both >= threshold * (len(x) + len(y) - both) - 1e-9)
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     sets = texts.mapInArrow(members, "code long, members binary").dropDuplicates(["code"])
@@ -230,10 +238,11 @@ def similar_text_groups(
         raise ValueError("threshold must be in (0, 1], words and orders at least 1")
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     profiles = _profiles(docs, words).persist()
-    shared = _shared_postings(_postings(docs, words, threshold, orders)).persist()
-    links = _verified(_hub_pairs(shared, threshold), docs, profiles, words, threshold)
-    open_pairs = _open_pairs(shared, connected_components(links), threshold, orders)
-    links = links.unionByName(_verified(open_pairs, docs, profiles, words, threshold))
+    sent = docs.sparkSession.sparkContext.broadcast(_frequency_classes(docs, words))
+    shared = _shared_postings(_postings(docs, words, threshold, sent)).persist()
+    verified = lambda pairs: _verified(pairs, docs, profiles, words, threshold, orders, sent)
+    links = verified(_hub_pairs(shared, threshold))
+    links = links.unionByName(verified(_open_pairs(shared, connected_components(links), threshold)))
 
     filled = profiles.filter("size > 0 and id is not null")
     several = filled.groupBy("id").agg(F.min("code").alias("b"), F.max("code").alias("last")).filter("b != last")
