@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TIMESTAMP_SHAPE = r"^\d{2}-\d{2}-\d{4} \d{2}:\d{2}:\d{2}$"
-_DECIMAL_SHAPE = r"^[+-]?(\d+\.?\d*|\.\d+)$"
-_DURATION_FIELD = r"^-?\d+$"
+_TIMESTAMP_SHAPE = r"\A\d{2}-\d{2}-\d{4} \d{2}:\d{2}:\d{2}\z"
+_DECIMAL_SHAPE = r"\A[+-]?(\d+\.?\d*|\.\d+)\z"
+_DURATION_FIELD = r"\A-?\d+\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -142,7 +142,6 @@ def closing_comment_near_duplicates(
     n: int = 3,
     tables: int = 24,
     rows_per_band: int = 4,
-    max_rounds: int = 30,
     seed: int = 11,
     config: ReportConfig = DEFAULT,
 ) -> DataFrame:
@@ -188,7 +187,7 @@ def closing_comment_near_duplicates(
     ).distinct().checkpoint()
 
     labels = hashed.select("client_id", "closing_comment", F.col("closing_comment").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         band_min = labels.join(bands, ["client_id", "closing_comment"]).groupBy("client_id", "band").agg(
             F.min("label").alias("label")
         )

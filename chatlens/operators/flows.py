@@ -116,6 +116,8 @@ def flow_step_importance(
             ranks = new.drop("old")
             if delta is None or delta < tolerance:
                 break
+            if i == max_iterations:
+                raise RuntimeError(f"ranks still change by {delta} after {max_iterations} iterations")
         else:
             ranks = new.drop("old")
     return ranks.select("client_id", "step", "rank", "out_weight")

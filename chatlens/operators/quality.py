@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatlens.config import EXPORT_FIELDS
+from chatlens.functions.times import epoch_micros
 from chatlens.functions.parsing import duration_seconds, parse_score, parse_timestamp
 
 # Columns with a typed reading, in checking order, and the reader of each.
@@ -86,7 +87,7 @@ def canonical_user_id(user_id: Column | str) -> Column:
     the text is made only of ASCII digits."""
     u = F.col(user_id) if isinstance(user_id, str) else user_id
     stripped = F.regexp_replace(u, r"^0+", "")
-    return F.when(u.rlike(r"^[0-9]+$"), F.when(stripped == "", F.lit("0")).otherwise(stripped))
+    return F.when(u.rlike(r"\A[0-9]+\z"), F.when(stripped == "", F.lit("0")).otherwise(stripped))
 
 
 def user_id_variants(raw: DataFrame) -> DataFrame:
@@ -136,15 +137,15 @@ def account_export_coverage(accounts: DataFrame, raw: DataFrame) -> DataFrame:
 def late_export_rows(chats: DataFrame, late_after_hours: int = 48) -> DataFrame:
     """Per client and calendar month of chat end: rows that landed more than
     ``late_after_hours`` after the chat ended, and the largest lag in days."""
-    lag = F.timestamp_diff("SECOND", F.col("ended_at"), F.col("exported_at"))
+    lag = epoch_micros("exported_at") - epoch_micros("ended_at")
     return (
         chats.filter(F.col("ended_at").isNotNull())
         .select("client_id", F.year("ended_at").alias("year"), F.month("ended_at").alias("month"), lag.alias("lag"))
         .groupBy("client_id", "year", "month")
         .agg(
             F.count(F.lit(1)).alias("rows"),
-            F.count(F.when(F.col("lag") > late_after_hours * 3600, 1)).alias("late_rows"),
-            F.floor(F.max("lag") / 86400).cast("bigint").alias("max_lag_days"),
+            F.count(F.when(F.col("lag") > late_after_hours * 3_600_000_000, 1)).alias("late_rows"),
+            F.floor(F.max("lag") / 86_400_000_000).cast("bigint").alias("max_lag_days"),
         )
         .withColumn("late_share", F.col("late_rows") / F.col("rows"))
     )

@@ -89,9 +89,9 @@ FROM accounts a LEFT JOIN c ON a.client_id = c.client_id
 LATE_EXPORT_ROWS_SQL = _TYPED_WITH_ARRIVAL + """
 SELECT client_id, CAST(year(ended_at) AS INTEGER) AS year, CAST(month(ended_at) AS INTEGER) AS month,
        CAST(count(*) AS BIGINT) AS rows,
-       CAST(count(*) FILTER (WHERE date_diff('second', ended_at, exported_at) > 48 * 3600) AS BIGINT) AS late_rows,
-       CAST(floor(max(date_diff('second', ended_at, exported_at)) / 86400) AS BIGINT) AS max_lag_days,
-       count(*) FILTER (WHERE date_diff('second', ended_at, exported_at) > 48 * 3600) / count(*) AS late_share
+       CAST(count(*) FILTER (WHERE exported_at > ended_at + INTERVAL 48 HOUR) AS BIGINT) AS late_rows,
+       CAST(floor(max(date_diff('microsecond', ended_at, exported_at)) / 86400000000) AS BIGINT) AS max_lag_days,
+       count(*) FILTER (WHERE exported_at > ended_at + INTERVAL 48 HOUR) / count(*) AS late_share
 FROM typed WHERE ended_at IS NOT NULL GROUP BY ALL
 """
 

@@ -2,19 +2,21 @@
 the raw export table back out as CSV in the export layout.
 
 Reading uses Spark's CSV source with a header, multi-line quoted fields and '"' as
-its own escape (so ``"say ""hi"", ok"`` is one value). Every file's header is
-checked against the first one (``enforceSchema=False``), so a file with another
-column order raises instead of being misread. Multi-line CSV cannot be split inside
+its own escape (so ``"say ""hi"", ok"`` is one value). Files are read together only with
+others that have the same header, so another column order is not misread. Multi-line CSV cannot be split inside
 a file, so large exports should arrive as many files; ``multi_line=False`` allows
 splitting when no field holds a line break.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlens.config import MENU_HEADER_ALIASES, RAW_COLUMNS
+from chatlens.functions.paths import source_path
 
 READ_OPTIONS = {
     "header": "true",
@@ -49,18 +51,39 @@ def menu_column(columns: list[str]) -> str | None:
     return None
 
 
+def _files_by_header(spark: SparkSession, paths: list[str]) -> dict[str, list[str]]:
+    """Files grouped by their first line."""
+    line = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
+    first = (
+        spark.read.text(paths).select(source_path().alias("path"), "value", line.alias("place"))
+        .groupBy("path").agg(F.min_by("value", "place").alias("header"))
+    )
+    groups: dict[str, list[str]] = {}
+    for row in first.orderBy("path").collect():
+        groups.setdefault(row["header"], []).append(row["path"])
+    return groups
+
+
 def read_export_files(spark: SparkSession, paths, multi_line: bool = True) -> DataFrame:
     """Read CSV exports (files, folders or globs) into the raw export layout.
 
-    Columns are renamed from export headers to raw snake_case names; extra columns
-    are dropped. The menu column is optional; without it there is no ``main_menu``
-    column and the menu report is skipped downstream. ``file_name`` is the source
-    file of each row.
+    Files may differ in their headers: those with the same header are read together, and a
+    column that a file lacks is NULL for its rows. Columns are renamed from export headers to
+    raw snake_case names; extra columns are dropped. The menu column is optional; if no file
+    has it there is no ``main_menu`` column and the menu report is skipped downstream.
+    ``file_name`` is the source file of each row.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
+    groups = list(_files_by_header(spark, paths).values()) or [paths]
+    parts = [_read_alike(spark, files, multi_line) for files in groups]
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+
+
+def _read_alike(spark: SparkSession, paths: list[str], multi_line: bool) -> DataFrame:
     df = spark.read.options(**READ_OPTIONS).option("multiLine", str(multi_line).lower()).csv(paths)
+    df = df.toDF(*[name.removeprefix("\ufeff") for name in df.columns]) if df.columns and df.columns[0].startswith("\ufeff") else df
     menu = menu_column(df.columns)
-    cols = [F.col("_metadata.file_path").alias("file_name")]
+    cols = [source_path().alias("file_name")]
     for header, raw in RAW_COLUMNS:
         if raw == "main_menu":
             if menu is not None:

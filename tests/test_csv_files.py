@@ -82,12 +82,18 @@ def test_doubled_quotes_and_ids_stay_text(spark, scratch_dir):
     assert summary.unique_users == 2
 
 
-def test_files_with_another_header_order_are_refused(spark, scratch_dir):
+def test_files_with_different_headers_are_read_together(spark, scratch_dir):
     _golden_csv(spark, f"{scratch_dir}/mixed/one")
-    swapped = HEADER.format(menu="Main_Menu,").replace("RoomStatus,ChatEndTime", "ChatEndTime,RoomStatus")
-    _write(f"{scratch_dir}/mixed/two", "b.csv", swapped + "\nr9,03-03-2025 09:15:00,RESOLVED,,,,,,,,,,,,,,,\n")
-    with pytest.raises(Exception):
-        csv_files.read_export_files(spark, [f"{scratch_dir}/mixed/one", f"{scratch_dir}/mixed/two"]).collect()
+    row = "\nr9,03-03-2025 09:15:00,RESOLVED,,,,,,,,,,,,,,,\n"
+    swapped = HEADER.format(menu="main-menu,").replace("RoomStatus,ChatEndTime", "ChatEndTime,RoomStatus")
+    _write(f"{scratch_dir}/mixed/two", "b.csv", "\ufeff" + swapped + row)
+    _write(f"{scratch_dir}/mixed/two", "c d+e%20.csv", "Tags," + swapped + row.replace("r9", "x,r8"))
+    one = csv_files.read_export_files(spark, f"{scratch_dir}/mixed/one").count()
+    back = csv_files.read_export_files(spark, [f"{scratch_dir}/mixed/one", f"{scratch_dir}/mixed/two"])
+    assert back.count() == one + 2
+    found = {r.room_code: (r.room_status, r.chat_end_time, r.file_name.rsplit("/", 1)[1]) for r in back.collect()}
+    assert found["r9"] == ("RESOLVED", "03-03-2025 09:15:00", "b.csv")
+    assert found["r8"] == ("RESOLVED", "03-03-2025 09:15:00", "c d+e%20.csv")
 
 
 def test_round_trip_keeps_every_field_of_odd_rows(spark, data_root, scratch_dir):
