@@ -23,6 +23,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,8 @@ from chatlens.llm.words import RollingHash, TextSlice, byte_codes, mix, text_sli
 GRAM = 20
 #: Bytes of text for each group of documents and for each group of buckets.
 HOME_BYTES, PART_BYTES = 8 << 20, 16 << 20
+#: Slices of text whose entries are reduced and sent together.
+SLICES_SENT = 8
 _PLACE_BITS = np.uint64(36)
 _PLACE = (np.uint64(1) << _PLACE_BITS) - np.uint64(1)
 _LAST_ID = np.iinfo(np.int64).max
@@ -197,15 +200,14 @@ def remove_repeated_passages(
 
     def claim_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("id").to_numpy()
-            found = [
-                (ids[part.first : part.last][segments.row], segments.code)
-                for part in text_slices(batch.column("text"))
-                for segments in [segments_of(part, length, RollingHash(byte_codes(part.data)))]
-            ]
-            if found:
-                owner, code = map(np.concatenate, zip(*found))
-                yield from _send(owner, code[:, None], parts, homes, REPEATED)
+            ids, found = batch.column("id").to_numpy(), []
+            for part in text_slices(batch.column("text")):
+                segments = segments_of(part, length, RollingHash(byte_codes(part.data)))
+                found.append((ids[part.first : part.last][segments.row], segments.code))
+                if len(found) == SLICES_SENT or part.last == len(ids):
+                    owner, code = map(np.concatenate, zip(*found))
+                    found.clear()
+                    yield from _send(owner, code[:, None], parts, homes, REPEATED)
 
     def settle_segments(table: pa.Table) -> pa.Table:
         ids, codes = _unpacked(table, 1)
@@ -265,10 +267,10 @@ def remove_repeated_passages(
         return pa.table([*arrays, pa.array(columns[3], pa.binary())] if keep_bytes else arrays, names=names + ["kept"] * keep_bytes)
 
     texts = docs.withColumn("target", home_of("id"))
-    claims = docs.mapInArrow(claim_segments, _ENTRIES).persist()
-    known = claims.filter("known").unionByName(claims.filter("not known").groupBy("target").applyInArrow(settle_segments, _ENTRIES)).persist()
+    claims = _kept(docs.mapInArrow(claim_segments, _ENTRIES))
+    known = _kept(claims.filter("known").unionByName(claims.filter("not known").groupBy("target").applyInArrow(settle_segments, _ENTRIES)))
     both = lambda flags: texts.groupBy("target").cogroup(flags.groupBy("target"))
-    strings = both(known.filter(F.col("kind") == OPEN)).applyInArrow(claim_strings, _ENTRIES).persist()
+    strings = _kept(both(known.filter(F.col("kind") == OPEN)).applyInArrow(claim_strings, _ENTRIES))
     known = known.unionByName(strings.filter("known")).unionByName(
         strings.filter("not known").groupBy("target").applyInArrow(settle_strings, _ENTRIES)
     )
@@ -277,5 +279,12 @@ def remove_repeated_passages(
     return found.withColumn("id", F.when(F.col("id") != _LAST_ID, F.col("id"))).withColumnRenamed("id", id_column)
 
 
+def _kept(entries: DataFrame) -> DataFrame:
+    """Compute a table once, before anything reads it, and keep it; lost parts are computed again."""
+    entries = entries.persist(StorageLevel.MEMORY_AND_DISK)
+    entries.count()
+    return entries
+
+
 def _schema() -> pa.Schema:
     return pa.schema([("known", pa.bool_()), ("target", pa.int32()), ("kind", pa.int8()), ("ids", pa.binary()), ("codes", pa.binary())])

@@ -32,6 +32,8 @@ _COUNTER_SHIFT = np.uint64(42)
 _WIDE_CLASS = 14
 _SALTS = 64
 _PLACES = 1 << 31
+#: A set of this many n-grams is tried with a hub for each list they share.
+_LISTS_PER_HUB = 40
 #: Ids sent to every executor at most when texts are fetched; larger sets of ids are shuffled.
 BROADCAST_IDS = 1_000_000
 
@@ -162,13 +164,21 @@ def _can_reach(threshold: float):
 
 
 def _hub_pairs(shared: DataFrame, threshold: float) -> DataFrame:
-    """Each list's sets paired with one hub of the list."""
-    hubs = shared.groupBy("token").agg(F.min(F.struct("code", "size", "place")).alias("hub")).select("token", "hub.*")
+    """Each list's sets paired with one hub of the list, where several lists say so.
+
+    The hub is the set with the fewest rarer n-grams of its own, such as the original of a group
+    of changed copies. These pairs only serve to join up groups early, so chance meetings in
+    single lists are left out.
+    """
+    hubs = shared.groupBy("token").agg(F.min(F.struct("place", "code", "size")).alias("hub")).select("token", "hub.*")
     return (
         shared.alias("a").join(hubs.alias("b"), "token")
-        .filter(F.col("a.code") != F.col("b.code")).filter(_can_reach(threshold))
-        .select(F.least("a.code", "b.code").alias("a"), F.greatest("a.code", "b.code").alias("b"))
-        .distinct()
+        .filter(F.col("a.code") != F.col("b.code"))
+        .filter(F.least("a.size", "b.size") >= F.lit(threshold) * F.greatest("a.size", "b.size") - F.lit(1e-6))
+        .groupBy(F.least("a.code", "b.code").alias("a"), F.greatest("a.code", "b.code").alias("b"))
+        .agg(F.count("*").alias("lists"), F.max("a.size").alias("size"))
+        .filter(F.col("lists") * _LISTS_PER_HUB >= F.col("size"))
+        .select("a", "b")
     )
 
 
