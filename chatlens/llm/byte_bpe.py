@@ -134,7 +134,7 @@ class ByteBpe:
     """Encodes and decodes; made once per Python worker from a text that is sent to it."""
 
     #: Distinct pieces remembered at a time; beyond it the memory starts anew.
-    MOST_PIECES = 1 << 20
+    MOST_PIECES = 1 << 19
 
     def __init__(self, serialized: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"

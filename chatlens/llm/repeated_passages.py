@@ -33,7 +33,7 @@ GRAM = 20
 #: Bytes of text for each group of documents and for each group of buckets.
 HOME_BYTES, PART_BYTES = 8 << 20, 16 << 20
 #: Slices of text whose entries are reduced and sent together.
-SLICES_SENT = 8
+SLICES_SENT = 32
 _PLACE_BITS = np.uint64(36)
 _PLACE = (np.uint64(1) << _PLACE_BITS) - np.uint64(1)
 _LAST_ID = np.iinfo(np.int64).max

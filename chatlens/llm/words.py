@@ -1,7 +1,7 @@
 """Vectorised words and rolling hashes over Arrow text columns, shared by the text operators.
 
 Texts are read as UTF-8 bytes straight from Arrow buffers and worked on in slices of
-about a megabyte, so memory does not depend on how many rows a batch holds. Hashes are
+a quarter of a megabyte, so memory does not depend on how many rows a batch holds. Hashes are
 64-bit; equal texts give equal hashes in every process.
 """
 
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _BYTE_CODES = np.random.default_rng(20240501).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -87,7 +87,7 @@ class RollingHash:
     """Hashes of any ranges of a sequence of 64-bit codes, each in constant time."""
 
     def __init__(self, codes: np.ndarray) -> None:
-        powers, self._inverse = _powers(1 << max(20, len(codes).bit_length()))
+        powers, self._inverse = _powers(1 << max(18, len(codes).bit_length()))
         self._sums = np.zeros(len(codes) + 1, dtype=np.uint64)
         np.cumsum(codes * powers[: len(codes)], out=self._sums[1:])
 
