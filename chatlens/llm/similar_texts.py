@@ -46,14 +46,20 @@ def _distinct_shingles(shingles: Shingles) -> Shingles:
     return Shingles(code[new], shingles.word[order][new], row[new])
 
 
-def _sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[int, int, Shingles, np.ndarray]]:
+def _sets(texts: pa.Array, words: int) -> Iterator[tuple[int, int, Shingles, np.ndarray]]:
     """Per slice of rows: first row, row count, distinct shingles by row then code, and set sizes."""
-    for part in text_slices(batch.column("text")):
+    for part in text_slices(texts):
         rows = part.last - part.first
         shingles = _distinct_shingles(shingles_of(words_of(part), words, rows))
         yield part.first, rows, shingles, np.bincount(shingles.row, minlength=rows)
 
 
+def _set_by_set(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
+    """The distinct shingles of one row after another."""
+    for _, _, shingles, size in _sets(texts, words):
+        yield from np.split(shingles.code, np.cumsum(size)[:-1])
+
+
 def _set_codes(shingles: Shingles, rows: int) -> np.ndarray:
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(shingles.code))))
     ends = np.searchsorted(shingles.row, np.arange(rows + 1))
@@ -65,7 +71,7 @@ def _profiles(docs: DataFrame, words: int) -> DataFrame:
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, rows, shingles, size in _sets(batch, words):
+            for first, rows, shingles, size in _sets(batch.column("text"), words):
                 yield pa.record_batch(
                     [batch.column("id").slice(first, rows), pa.array(size), pa.array(_set_codes(shingles, rows))],
                     names=["id", "size", "code"],
@@ -81,7 +87,7 @@ def _frequency_classes(docs: DataFrame, words: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, dtype=np.uint32)
         for batch in batches:
-            for _, _, shingles, _ in _sets(batch, words):
+            for _, _, shingles, _ in _sets(batch.column("text"), words):
                 spots, times = np.unique((shingles.code >> _COUNTER_SHIFT).astype(np.int64), return_counts=True)
                 counts[spots] += times.astype(np.uint32)
         if counts.any():
@@ -124,7 +130,7 @@ def _postings(docs: DataFrame, words: int, threshold: float, sent) -> DataFrame:
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes = sent.value
         for batch in batches:
-            for _, rows, shingles, size in _sets(batch, words):
+            for _, rows, shingles, size in _sets(batch.column("text"), words):
                 codes = _set_codes(shingles, rows)
                 rarity = classes[(shingles.code >> _COUNTER_SHIFT).astype(np.int64)]
                 by = np.lexsort((_ranks(shingles.code, 0), rarity, shingles.row))
@@ -148,9 +154,10 @@ def _postings(docs: DataFrame, words: int, threshold: float, sent) -> DataFrame:
 def _shared_postings(postings: DataFrame) -> DataFrame:
     """Postings whose token another set has too, once per set. Very long lists are spread and kept whole."""
     wide, spot = F.col("spot") < 0, F.abs("spot") - 1
-    by_code = Window.partitionBy("token", F.when(wide, F.pmod("code", F.lit(_SALTS))).otherwise(0)).orderBy("code")
+    by_code = Window.partitionBy("token", "salt").orderBy("code")
     return (
-        postings.withColumn("before", F.first("code").over(by_code.rowsBetween(Window.unboundedPreceding, 0)))
+        postings.withColumn("salt", F.when(wide, F.pmod("code", F.lit(_SALTS))).otherwise(0))
+        .withColumn("before", F.first("code").over(by_code.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("after", F.lead("code").over(by_code))
         .filter((F.col("after").isNull() | (F.col("after") != F.col("code"))) & (wide | (F.col("before") != F.col("code")) | F.col("after").isNotNull()))
         .select("token", "code", F.floor(spot / _PLACES).alias("size"), (spot % _PLACES).alias("place"))
@@ -186,7 +193,7 @@ def _open_pairs(shared: DataFrame, labels: DataFrame, threshold: float) -> DataF
     """Pairs of sets that share a prefix token but are in different components."""
     labelled = shared.join(labels.withColumnRenamed("node", "code"), "code", "left").withColumn("label", F.coalesce("label", "code"))
     mixed = labelled.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high").select("token")
-    lists = labelled.join(mixed, "token")
+    lists = labelled.join(mixed, "token").checkpoint()
     return (
         lists.alias("a").join(lists.alias("b"), F.col("a.token") == F.col("b.token"))
         .filter("a.code < b.code and a.label != b.label").filter(_can_reach(threshold))
@@ -202,18 +209,15 @@ def _verified(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, words: int
     ids = profiles.join(wanted, "code").groupBy("code").agg(F.min("id").alias("id")).select("id").distinct().checkpoint()
     texts = docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "id", "left_semi")
 
-    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, rows, shingles, size in _sets(batch, words):
-                ends = np.cumsum(size)
-                sets = [shingles.code[end - n : end].tobytes() for end, n in zip(ends, size)]
-                yield pa.record_batch([pa.array(_set_codes(shingles, rows)), pa.array(sets, pa.binary())], names=["code", "members"])
+            for first, rows, shingles, _ in _sets(batch.column("text"), words):
+                yield pa.record_batch([pa.array(_set_codes(shingles, rows)), batch.column("text").slice(first, rows)], names=["code", "text"])
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for left, right in zip(batch.column("left"), batch.column("right")):
-                x, y = (np.frombuffer(side.as_buffer(), np.uint64) for side in (left, right))
+            for x, y in zip(*(_set_by_set(batch.column(side), words) for side in ("left", "right"))):
                 likely = all(
                     np.isin(_prefix(x, sent.value, order, threshold), _prefix(y, sent.value, order, threshold)).any()
                     for order in range(1, orders)
@@ -222,10 +226,11 @@ def _verified(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, words: int
                 keep.append(likely and both >= threshold * (len(x) + len(y) - both) - 1e-9)
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    sets = texts.mapInArrow(members, "code long, members binary").dropDuplicates(["code"])
+    # Texts travel, not their sets: hashes do not compress.
+    sets = texts.mapInArrow(coded, "code long, text string").dropDuplicates(["code"])
     return (
-        pairs.join(sets.select(F.col("code").alias("a"), F.col("members").alias("left")), "a")
-        .join(sets.select(F.col("code").alias("b"), F.col("members").alias("right")), "b")
+        pairs.join(sets.select(F.col("code").alias("a"), F.col("text").alias("left")), "a")
+        .join(sets.select(F.col("code").alias("b"), F.col("text").alias("right")), "b")
         .select("a", "b", "left", "right")
         .mapInArrow(similar, "a long, b long")
         .checkpoint()
