@@ -8,8 +8,8 @@ strings. Two measures keep this far below one entry for each byte:
 * In each string the least q-gram hash is its anchor. Neighbouring strings with the same
   anchor form one segment, and the anchor's q-gram is the first bucket of the segment.
   Segments with equal bytes are settled at once: all but the earliest document's repeat.
-* Only buckets that hold different segments are refined, by single strings: first half,
-  then the identifier at the offset of the second half.
+* Only buckets that hold different segments are refined, by single strings: the identifiers
+  at a string's start and at the offset of its second half together give the string's own.
 
 Entries travel in packed arrays, many to a row. Before they leave a task, equal entries are
 reduced to the earliest document, so a passage that every document has stays small.
@@ -118,25 +118,20 @@ def _rows(known: bool, kind: int, target: np.ndarray, ids: np.ndarray, codes: np
 
 def _first_owners(ids: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Order by code, then id; marks of each code's first entry, and of entries with a smaller id before them."""
-    order = np.lexsort((ids, *codes.T[::-1]))
+    order = np.lexsort((ids, codes))
     sorted_codes, sorted_ids = codes[order], ids[order]
     new = np.ones(len(order), dtype=bool)
-    new[1:] = (sorted_codes[1:] != sorted_codes[:-1]).any(axis=1)
+    new[1:] = sorted_codes[1:] != sorted_codes[:-1]
     least = sorted_ids[np.flatnonzero(new)][np.cumsum(new) - 1] if len(order) else sorted_ids
     return order, new, sorted_ids > least
 
 
-def _unpacked(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     ids = [np.zeros(0, np.int64), *map(_unpack_ids, table.column("ids").to_pylist())]
-    codes = [np.zeros((0, width), np.uint64), *(np.frombuffer(c, np.uint64).reshape(-1, width) for c in table.column("codes").to_pylist())]
+    codes = [np.zeros(0, np.uint64), *(np.frombuffer(c, np.uint64) for c in table.column("codes").to_pylist())]
     return np.concatenate(ids), np.concatenate(codes)
 
 
-def _name(codes: np.ndarray) -> np.ndarray:
-    """One identifier for the pair of a string's halves."""
-    return mix(codes[:, 0] * np.uint64(3) + mix(codes[:, 1]))
-
-
 def _mine(ids: np.ndarray, codes: np.ndarray, own_ids: np.ndarray, own_codes: np.ndarray) -> np.ndarray:
     """Which own (id, code) pairs are among the given ones."""
     pair = lambda i, c: mix(mix(i.view(np.uint64)) + c)
@@ -150,19 +145,19 @@ def _string_starts(segments: Segments, chosen: np.ndarray) -> tuple[np.ndarray,
     return np.arange(end[-1] if len(end) else 0) + np.repeat(first - end + size, size), np.repeat(segments.row[chosen], size)
 
 
-def _halves(rolling: RollingHash, start: np.ndarray, length: int) -> np.ndarray:
-    middle = length // 2
-    return np.stack((rolling.of(start, start + middle), rolling.of(start + middle, start + length)), axis=1)
+def _string_codes(rolling: RollingHash, start: np.ndarray, length: int) -> np.ndarray:
+    """One identifier for the pair of identifiers of each string's halves."""
+    middle = start + length // 2
+    return mix(rolling.of(start, middle) * np.uint64(3) + mix(rolling.of(middle, start + length)))
 
 
 def _send(ids: np.ndarray, codes: np.ndarray, parts: int, homes: int, kind: int) -> Iterator[pa.RecordBatch]:
     """Entries for their buckets' parts; those that an earlier document of this task has are known already."""
     order, new, repeated = _first_owners(ids, codes)
-    names = _name(codes) if codes.shape[1] == 2 else codes[:, 0]
     late = order[repeated]
-    yield from _rows(True, kind, _home(ids[late], homes), ids[late], names[late])
+    yield from _rows(True, kind, _home(ids[late], homes), ids[late], codes[late])
     first = np.sort(order[new])
-    part = (mix(codes[first, 0] >> np.uint64(32)) % np.uint64(parts)).astype(np.int32)
+    part = (mix(codes[first] >> np.uint64(32)) % np.uint64(parts)).astype(np.int32)
     yield from _rows(False, kind, part, ids[first], codes[first])
 
 
@@ -207,30 +202,29 @@ def remove_repeated_passages(
                 if len(found) == SLICES_SENT or part.last == len(ids):
                     owner, code = map(np.concatenate, zip(*found))
                     found.clear()
-                    yield from _send(owner, code[:, None], parts, homes, REPEATED)
+                    yield from _send(owner, code, parts, homes, REPEATED)
 
     def settle_segments(table: pa.Table) -> pa.Table:
-        ids, codes = _unpacked(table, 1)
+        ids, codes = _unpacked(table)
         order, new, repeated = _first_owners(ids, codes)
-        bucket = codes[order, 0] >> np.uint64(32)
+        bucket = codes[order] >> np.uint64(32)
         kinds = np.cumsum(np.append(0, new))
         start, end = np.searchsorted(bucket, bucket, "left"), np.searchsorted(bucket, bucket, "right")
         open_ = order[new & (kinds[end] - kinds[start] > 1)]
         late = order[repeated]
         return pa.Table.from_batches(
-            [*_rows(True, REPEATED, _home(ids[late], homes), ids[late], codes[late, 0]), *_rows(True, OPEN, _home(ids[open_], homes), ids[open_], codes[open_, 0])],
+            [*_rows(True, REPEATED, _home(ids[late], homes), ids[late], codes[late]), *_rows(True, OPEN, _home(ids[open_], homes), ids[open_], codes[open_])],
             schema=_schema(),
         )
 
     def settle_strings(table: pa.Table) -> pa.Table:
-        ids, codes = _unpacked(table, 2)
+        ids, codes = _unpacked(table)
         order, _, repeated = _first_owners(ids, codes)
         late = order[repeated]
-        return pa.Table.from_batches(_rows(True, STRING_REPEATED, _home(ids[late], homes), ids[late], _name(codes[late])), schema=_schema())
+        return pa.Table.from_batches(_rows(True, STRING_REPEATED, _home(ids[late], homes), ids[late], codes[late]), schema=_schema())
 
     def told(known: pa.Table, kind: int) -> tuple[np.ndarray, np.ndarray]:
-        ids, codes = _unpacked(known.filter(pa.compute.equal(known.column("kind"), kind)), 1)
-        return ids, codes[:, 0]
+        return _unpacked(known.filter(pa.compute.equal(known.column("kind"), kind)))
 
     def claim_strings(texts: pa.Table, known: pa.Table) -> pa.Table:
         ids, undecided = texts.column("id").to_numpy(), told(known, OPEN)
@@ -240,8 +234,8 @@ def remove_repeated_passages(
             segments = segments_of(part, length, rolling)
             own = ids[part.first : part.last]
             start, row = _string_starts(segments, _mine(*undecided, own[segments.row], segments.code))
-            found.append((own[row], _halves(rolling, start, length)))
-        owner, codes = map(np.concatenate, zip(*found)) if found else (np.zeros(0, np.int64), np.zeros((0, 2), np.uint64))
+            found.append((own[row], _string_codes(rolling, start, length)))
+        owner, codes = map(np.concatenate, zip(*found)) if found else (np.zeros(0, np.int64), np.zeros(0, np.uint64))
         return pa.Table.from_batches(_send(owner, codes, parts, homes, STRING_REPEATED), schema=_schema())
 
     def cut(texts: pa.Table, known: pa.Table) -> pa.Table:
@@ -256,7 +250,7 @@ def remove_repeated_passages(
             np.add.at(change, segments.first[whole], 1)
             np.add.at(change, segments.last[whole] + length, -1)
             start, row = _string_starts(segments, _mine(*undecided, own[segments.row], segments.code) & ~whole)
-            start = start[_mine(*strings, own[row], _name(_halves(rolling, start, length)))]
+            start = start[_mine(*strings, own[row], _string_codes(rolling, start, length))]
             np.add.at(change, start, 1)
             np.add.at(change, start + length, -1)
             rows += _remains(part, np.cumsum(change[:-1]) > 0)
@@ -268,7 +262,9 @@ def remove_repeated_passages(
 
     texts = docs.withColumn("target", home_of("id"))
     claims = _kept(docs.mapInArrow(claim_segments, _ENTRIES))
-    known = _kept(claims.filter("known").unionByName(claims.filter("not known").groupBy("target").applyInArrow(settle_segments, _ENTRIES)))
+    # Kept apart from the union, as a union of a kept union is computed anew.
+    settled = _kept(claims.filter("not known").groupBy("target").applyInArrow(settle_segments, _ENTRIES))
+    known = claims.filter("known").unionByName(settled)
     both = lambda flags: texts.groupBy("target").cogroup(flags.groupBy("target"))
     strings = _kept(both(known.filter(F.col("kind") == OPEN)).applyInArrow(claim_strings, _ENTRIES))
     known = known.unionByName(strings.filter("known")).unionByName(
