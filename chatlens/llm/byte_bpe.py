@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from chatlens.llm.words import RollingHash, TextSlice, mix, text_slices
+from chatlens.llm.words import RollingHash, TextSlice, limit_batches, mix, text_slices
 
 #: How the rank files expect a text to be cut before merging; `piece_starts` does the same to whole arrays.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -208,6 +208,7 @@ def worker_bpe(serialized: str) -> ByteBpe:
 
 def load_bpe(spark: SparkSession, rank_file: str | None = None) -> str:
     """Read a rank file, local to the driver, into the serialized form that tasks are sent."""
+    limit_batches(spark)
     with open(rank_file or default_rank_file(), "rb") as lines:
         return tokenizer_from_ranks(read_ranks(lines)).to_str()
 
@@ -223,23 +224,26 @@ def encode_texts(docs: DataFrame, text_column: str = "text", result: str = "toke
     sent = docs.sparkSession.sparkContext.broadcast(load_bpe(docs.sparkSession, rank_file))
     fields = ["ids", "start", "end"] if with_offsets else ["ids"]
 
+    # One slice's tokens leave before the next slice is encoded, so memory does not follow the batch.
     @F.arrow_udf("struct<" + ", ".join(f"{f}:array<int>" for f in fields) + ">")
-    def encode(column: pa.Array) -> pa.Array:
+    def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = worker_bpe(sent.value)
-        columns: list[list[np.ndarray]] = [[] for _ in fields]
-        bounds = [np.zeros(1, dtype=np.int64)]
-        for part in text_slices(column):
-            ids, ends = bpe.encode(part)
-            for into, values in zip(columns, (ids, *(bpe.offsets(ids, part, ends) if with_offsets else ()))):
-                into.append(values.astype(np.int32))
-            bounds.append(ends[1:] + bounds[-1][-1])
-        offsets = pa.array(np.concatenate(bounds).astype(np.int32))
-        lists = [pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int32), *c])) for c in columns]
-        return pa.StructArray.from_arrays(lists, names=fields)
+        for column in columns:
+            for part in text_slices(column):
+                ids, ends = bpe.encode(part)
+                values = (ids, *(bpe.offsets(ids, part, ends) if with_offsets else ()))
+                bounds = pa.array(ends.astype(np.int32))
+                yield pa.StructArray.from_arrays([pa.ListArray.from_arrays(bounds, v.astype(np.int32)) for v in values], names=fields)
 
     return docs.withColumn(result, encode(F.col(text_column)))
 
 
+def _binary_array(bounds: np.ndarray, data: np.ndarray, valid: pa.Array | None = None) -> pa.Array:
+    """A binary column over bytes that lie one row after another, without copying them."""
+    parts = [valid.buffers()[1] if valid is not None else None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, parts)
+
+
 def decode_tokens(docs: DataFrame, ids_column: str, result: str = "decoded", rank_file: str | None = None) -> DataFrame:
     """Add the bytes that an array of token ids stands for; a null array gives null.
 
@@ -250,11 +254,9 @@ def decode_tokens(docs: DataFrame, ids_column: str, result: str = "decoded", ran
     @F.arrow_udf("binary")
     def decode(column: pa.Array) -> pa.Array:
         table = worker_bpe(sent.value).table
-        bounds, values = column.offsets.to_numpy(), column.values.to_numpy(zero_copy_only=False)
-        return pa.array(
-            [table.decode(values[a:b]).tobytes() if ok else None for a, b, ok in zip(bounds, bounds[1:], column.is_valid().to_pylist())],
-            pa.binary(),
-        )
+        bounds, ids = column.offsets.to_numpy(), column.values.to_numpy(zero_copy_only=False)
+        rows = [table.decode(ids[a:b]) for a, b in zip(bounds, bounds[1:])]
+        return _binary_array(np.cumsum([0, *map(len, rows)]), np.concatenate([np.zeros(0, np.uint8), *rows]), column.is_valid())
 
     return docs.withColumn(result, decode(F.col(ids_column)))
 
@@ -264,7 +266,7 @@ def ids_digest(ids: str) -> Column:
 
     @F.arrow_udf("binary")
     def as_bytes(column: pa.Array) -> pa.Array:
-        bounds, values = column.offsets.to_numpy(), column.values.to_numpy(zero_copy_only=False).astype("<u4")
-        return pa.array([values[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())
+        ids = column.values.to_numpy(zero_copy_only=False).astype("<u4", copy=False)
+        return _binary_array(column.offsets.to_numpy().astype(np.int64) * 4, ids)
 
     return F.sha2(as_bytes(F.col(ids)), 256)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from chatlens.llm.words import ALPHANUMERIC, RollingHash, TextSlice, Words, lower_bytes, text_slices, words_of
+from chatlens.llm.words import ALPHANUMERIC, RollingHash, TextSlice, Words, limit_batches, lower_bytes, text_slices, words_of
 
 #: Bytes of benchmark text held by a task at a time; windows take about four times as much.
 BLOCK_BYTES = 16 << 20
@@ -168,6 +168,7 @@ def benchmark_overlap(
     if window < 1:
         raise ValueError("window must be at least 1")
     spark = docs.sparkSession
+    limit_batches(spark)
     rows = benchmark.select(F.col(item_column).cast("long").alias("item"), F.col(item_text_column).alias("text"))
     found = F.lit(None).cast(_FOUND)
     for items, texts in _blocks(rows, block_bytes):

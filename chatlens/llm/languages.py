@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatlens.llm.counting import packed, sum_counts
-from chatlens.llm.words import TextSlice, lower_bytes, text_slices
+from chatlens.llm.words import TextSlice, limit_batches, lower_bytes, text_slices
 
 GRAM_BITS = 16
 STRETCH = 64
@@ -40,6 +40,7 @@ def _grams(part: TextSlice) -> np.ndarray:
 
 def fit_languages(docs: DataFrame, text_column: str = "text", language_column: str = "lang", smoothing: float = 0.5) -> LanguageModel:
     """Count the 4-grams of every labelled text. Rows without text or language are left out."""
+    limit_batches(docs.sparkSession)
     rows = docs.select(F.col(text_column).alias("text"), F.col(language_column).alias("part")).filter("text is not null and part is not null")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,6 +107,7 @@ def identify_languages(
     A text that is null or has no letter, or a model without languages, gives ``und``, a share
     of 0 and an empty mixture. Equal shares go to the language first in the alphabet.
     """
+    limit_batches(docs.sparkSession)
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("array<double>")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatlens.llm.license_templates import TEMPLATES
-from chatlens.llm.words import ALPHANUMERIC, RollingHash, TextSlice, Words, text_slices, words_of
+from chatlens.llm.words import ALPHANUMERIC, RollingHash, TextSlice, Words, limit_batches, text_slices, words_of
 
 GRAM, WINDOW, BAND = 3, 2, 8
 _NOTICES = "array<struct<template:string, license:string, coverage:double, start:int, end:int>>"
@@ -146,6 +146,7 @@ def scan_licenses(
     overlap, the one with more matched words stays. A null or empty text has no notices.
     Other columns stay, except one already named ``result``, which is replaced.
     """
+    limit_batches(docs.sparkSession)
     sent = docs.sparkSession.sparkContext.broadcast(index_templates(templates))
 
     @F.arrow_udf(_NOTICES)

@@ -27,7 +27,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatlens.llm.words import RollingHash, TextSlice, byte_codes, mix, text_slices
+from chatlens.llm.words import RollingHash, TextSlice, byte_codes, limit_batches, mix, text_slices
 
 GRAM = 20
 #: Bytes of text for each group of documents and for each group of buckets.
@@ -185,6 +185,7 @@ def remove_repeated_passages(
     """
     if length < 2:
         raise ValueError("length must be at least 2")
+    limit_batches(docs.sparkSession)
     docs = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(_LAST_ID)).alias("id"), F.col(text_column).alias("text"))
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     homes, parts = int(total // HOME_BYTES) + 1, int(total // PART_BYTES) + 1
@@ -194,15 +195,17 @@ def remove_repeated_passages(
         return pa.array(_home(ids.to_numpy(zero_copy_only=False).astype(np.int64), homes))
 
     def claim_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = []
         for batch in batches:
-            ids, found = batch.column("id").to_numpy(), []
+            ids = batch.column("id").to_numpy()
             for part in text_slices(batch.column("text")):
                 segments = segments_of(part, length, RollingHash(byte_codes(part.data)))
                 found.append((ids[part.first : part.last][segments.row], segments.code))
-                if len(found) == SLICES_SENT or part.last == len(ids):
-                    owner, code = map(np.concatenate, zip(*found))
+                if len(found) == SLICES_SENT:
+                    yield from _send(*map(np.concatenate, zip(*found)), parts, homes, REPEATED)
                     found.clear()
-                    yield from _send(owner, code, parts, homes, REPEATED)
+        if found:
+            yield from _send(*map(np.concatenate, zip(*found)), parts, homes, REPEATED)
 
     def settle_segments(table: pa.Table) -> pa.Table:
         ids, codes = _unpacked(table)

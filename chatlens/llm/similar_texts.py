@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from chatlens.llm.counting import packed, sum_counts
 from chatlens.llm.groups import connected_components
-from chatlens.llm.words import Shingles, mix, shingles_of, text_slices, words_of
+from chatlens.llm.words import Shingles, limit_batches, mix, shingles_of, text_slices, words_of
 
 #: Frequency counters; a fixed size, whatever the table's (4 MB as classes).
 COUNTERS = 1 << 22
@@ -251,6 +251,7 @@ def similar_text_groups(
     """
     if not 0 < threshold <= 1 or words < 1 or orders < 1:
         raise ValueError("threshold must be in (0, 1], words and orders at least 1")
+    limit_batches(docs.sparkSession)
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     profiles = _profiles(docs, words).persist()
     sent = docs.sparkSession.sparkContext.broadcast(_frequency_classes(docs, words))

@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chatlens.llm.words import limit_batches
+
 #: Letters of other scripts that look like Latin ones.
 LOOK_ALIKES = {"а": "a", "в": "b", "е": "e", "к": "k", "м": "m", "н": "h", "о": "o", "р": "p", "с": "c", "т": "t",
                "у": "y", "х": "x", "і": "i", "ј": "j", "ѕ": "s", "ԁ": "d", "ɡ": "g", "ӏ": "l", "α": "a", "ε": "e",
@@ -130,6 +132,7 @@ def fit_toxicity(
     shorter one. Without toxic or without other rows the lexicon is empty and every score
     is the share of toxic rows (0 for no rows).
     """
+    limit_batches(docs.sparkSession)
     chosen = (
         labels.select(F.col(id_column).alias("id"), F.col(toxic_column).cast("int").alias("toxic"))
         .filter("id is not null and toxic in (0, 1)").orderBy(F.xxhash64("id"), "id", "toxic").limit(max_rows)
@@ -168,23 +171,30 @@ def _any(conditions: list[Column]) -> Column:
     return out
 
 
+def _measures(texts: pa.Array, model: ToxicityModel) -> tuple[np.ndarray, np.ndarray]:
+    """Matched weight and length of each text, folded one at a time."""
+    out = np.zeros((2, len(texts)))
+    for row, text in enumerate(texts):
+        folded = fold(text.as_py())
+        out[:, row] = matched_weight(folded, model), len(folded)
+    return out[0], out[1]
+
+
 def _matches(model: ToxicityModel):
     @F.arrow_udf("struct<weight:double, length:double>")
     def match(column: pa.Array) -> pa.Array:
-        texts = [fold(t) for t in column.to_pylist()]
-        weight = pa.array([matched_weight(t, model) for t in texts], pa.float64())
-        return pa.StructArray.from_arrays([weight, pa.array([float(len(t)) for t in texts])], names=["weight", "length"])
+        return pa.StructArray.from_arrays([pa.array(x) for x in _measures(column, model)], names=["weight", "length"])
 
     return match
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text", result: str = "toxicity") -> DataFrame:
     """Add each text's toxicity from 0 to 1. A null or empty text scores as one without any match."""
+    limit_batches(docs.sparkSession)
 
     @F.arrow_udf("double")
     def score(column: pa.Array) -> pa.Array:
-        texts = [fold(t) for t in column.to_pylist()]
-        x = _features(np.array([matched_weight(t, model) for t in texts]), np.array([float(len(t)) for t in texts]))
+        x = _features(*_measures(column, model))
         return pa.array(1 / (1 + np.exp(-np.clip(x @ np.array(model.coefficients), -30, 30))))
 
     return docs.withColumn(result, score(F.col(text_column)))

@@ -14,8 +14,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 SLICE_BYTES = 1 << 18
+#: Rows of text that go to Python at a time. Spark and the worker each hold a whole batch, for every task that runs.
+BATCH_ROWS = 1000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _BYTE_CODES = np.random.default_rng(20240501).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -48,6 +51,13 @@ class Words(NamedTuple):
     code: np.ndarray
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batches to `BATCH_ROWS` rows, as texts are much wider than numbers; smaller ones stay."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, BATCH_ROWS)
+
+
 def text_slices(texts: pa.Array | pa.ChunkedArray, slice_bytes: int = SLICE_BYTES) -> Iterator[TextSlice]:
     """Cut a string column into runs of whole rows; a null counts as an empty text."""
     if isinstance(texts, pa.ChunkedArray):
