@@ -39,5 +39,5 @@ TEMPLATES = (
     ("cc-by-4.0-statement", "CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("cc-by-sa-4.0-statement", "CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("cc-by-nc-4.0-statement", "CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("all-rights-reserved", "proprietary", "Copyright. All rights reserved."),
+    ("all-rights-reserved", "proprietary", "All rights reserved."),
 )

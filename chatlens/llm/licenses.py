@@ -1,10 +1,10 @@
 """Licence scan: winnowed fingerprints find candidate templates, banded alignment measures them.
 
-Templates and texts are cut into runs of words whose hashes are winnowed: of every few
-neighbours the least is kept, so equal passages keep equal fingerprints. An inverted index
-from fingerprint to template positions gives candidates, each with the shift between text
-and template. A word alignment in a narrow band around that shift then reports how much of
-the template is there and where.
+Templates are cut into runs of words whose hashes are winnowed: of every few neighbours the
+least is kept. Texts keep all of theirs, so even a notice of three words is met whatever
+stands around it. An inverted index from fingerprint to template positions gives candidates,
+each with the shift between text and template. A word alignment in a narrow band around that
+shift then reports how much of the template is there and where.
 """
 
 from __future__ import annotations
@@ -34,21 +34,24 @@ class TemplateIndex(NamedTuple):
     place: np.ndarray
 
 
-def _fingerprints(words: Words, rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """Winnowed word-gram hashes and the word each begins at."""
+def _grams(words: Words, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Word-gram hashes and the word each begins at."""
     last = np.cumsum(np.bincount(words.row, minlength=rows))[words.row] if len(words.row) else words.row
     first = np.flatnonzero(np.arange(len(words.code)) + GRAM <= last)
     if not len(first):
         return np.zeros(0, np.uint64), first
-    code = RollingHash(words.code).of(first, first + GRAM)
+    return RollingHash(words.code).of(first, first + GRAM), first
+
+
+def _fingerprints(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Winnowed word-gram hashes of a template and the word each begins at."""
+    code, first = _grams(words, 1)
     least = np.ones(len(code), dtype=bool)
     for step in range(1, WINDOW):
-        near = words.row[first[step:]] == words.row[first[:-step]]
-        least[:-step] &= ~near | (code[:-step] <= code[step:])
+        least[:-step] &= code[:-step] <= code[step:]
     kept = least.copy()
     for step in range(1, WINDOW):
-        near = words.row[first[step:]] == words.row[first[:-step]]
-        kept[step:] |= near & (code[step:] < code[:-step])
+        kept[step:] |= code[step:] < code[:-step]
     return code[kept], first[kept]
 
 
@@ -57,7 +60,7 @@ def index_templates(templates: tuple[tuple[str, str, str], ...] = TEMPLATES) ->
     for k, (_, _, text) in enumerate(templates):
         (part,) = text_slices(pa.array([text]))
         found = words_of(part, ALPHANUMERIC)
-        code, first = _fingerprints(found, 1)
+        code, first = _fingerprints(found)
         words.append(found.code)
         codes.append(code)
         owners.append(np.full(len(code), k))
@@ -103,26 +106,30 @@ def _notices(part: TextSlice, index: TemplateIndex, least_coverage: float) -> li
     rows = part.last - part.first
     words = words_of(part, ALPHANUMERIC)
     out: list[list[dict]] = [[] for _ in range(rows)]
-    code, first = _fingerprints(words, rows)
+    code, first = _grams(words, rows)
     low, high = np.searchsorted(index.code, code, "left"), np.searchsorted(index.code, code, "right")
     bounds = np.concatenate(([0], np.cumsum(np.bincount(words.row, minlength=rows))))
-    candidates: dict[int, set[tuple[int, int]]] = {}
+    candidates: dict[int, dict[tuple[int, int], int]] = {}  # by row: template and shift, with the last word they meet at
     for at in np.flatnonzero(high > low).tolist():
         row = int(words.row[first[at]])
         for k in range(low[at], high[at]):
-            shift = int(first[at] - bounds[row] - index.place[k])
-            candidates.setdefault(row, set()).add((int(index.template[k]), shift))
+            word = int(first[at] - bounds[row])
+            candidates.setdefault(row, {})[int(index.template[k]), word - int(index.place[k])] = word
     for row, tried in candidates.items():
         text = words.code[bounds[row] : bounds[row + 1]]
-        hits, near = [], {}
-        for template, shift in sorted(tried):
-            if shift - near.get(template, -len(text) - (1 << 30)) <= BAND // 2:
+        hits, near, done = [], {}, {}
+        for (template, shift), word in sorted(tried.items()):
+            after = done.get(template, 0)  # a notice may follow right after the same one
+            if word < after or shift - near.get(template, -len(text) - (1 << 30)) <= BAND // 2:
                 continue
             near[template] = shift
-            matched, start, end = align(text, index.words[template], shift)
+            matched, start, end = align(text[after:], index.words[template], shift - after)
+            start, end = start + after, end + after
             coverage = matched / len(index.words[template])
             if coverage >= least_coverage:
                 hits.append((matched, coverage, -start, template, end))
+                done[template] = end
+                del near[template]
         taken: list[tuple[int, int]] = []
         for matched, coverage, start, template, end in sorted(hits, reverse=True):
             if all(end <= a or -start >= b for a, b in taken):

@@ -121,6 +121,14 @@ def test_licence_notices_are_found_when_slightly_changed(spark, odd):
     assert all(r.notices == [] for r in licenses.scan_licenses(odd).collect())
 
 
+def test_reserved_rights_are_found_alone_after_a_name_and_repeated(spark):
+    line = "All rights reserved"
+    texts = [f"{line}.", f"(c) 2020 Acme Inc. {line}", f"{line}.\n{line}. Acme. {line}", *(f"w{i} x{i} {line} y{i} z{i}" for i in range(20))]
+    rows = licenses.scan_licenses(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert [[r.text[n.start : n.end] for n in r.notices] for r in rows] == [[line] * t.count(line) for t in texts]
+    assert {n.license for r in rows for n in r.notices} == {"proprietary"}
+
+
 def test_languages_on_held_out_documents(spark, data_root, odd):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     held_out = F.col("doc_id") % 3 == 0
