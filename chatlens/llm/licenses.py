@@ -4,7 +4,8 @@ Templates are cut into runs of words whose hashes are winnowed: of every few nei
 least is kept. Texts keep all of theirs, so even a notice of three words is met whatever
 stands around it. An inverted index from fingerprint to template positions gives candidates,
 each with the shift between text and template. A word alignment in a narrow band around that
-shift then reports how much of the template is there and where.
+shift then reports how much of the template is there and where. Where licences share a
+wording, the licence and its version are read from the notice itself.
 """
 
 from __future__ import annotations
@@ -16,10 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatlens.llm.license_templates import TEMPLATES
+from chatlens.llm.license_templates import TEMPLATES, named_license
 from chatlens.llm.words import ALPHANUMERIC, RollingHash, TextSlice, Words, limit_batches, text_slices, words_of
 
 GRAM, WINDOW, BAND = 3, 2, 8
+#: Words after an aligned notice that may still give its licence's version, such as 'version 2.1'.
+NAME_WORDS = 3
 _NOTICES = "array<struct<template:string, license:string, coverage:double, start:int, end:int>>"
 _NOTICE_TYPE = pa.struct([("template", pa.string()), ("license", pa.string()), ("coverage", pa.float64()), ("start", pa.int32()), ("end", pa.int32())])
 
@@ -27,7 +30,7 @@ _NOTICE_TYPE = pa.struct([("template", pa.string()), ("license", pa.string()), (
 class TemplateIndex(NamedTuple):
     """Word hashes of each template, and the sorted fingerprints with their template and word position."""
 
-    names: tuple[tuple[str, str], ...]
+    names: tuple[tuple[str, str | None], ...]
     words: list[np.ndarray]
     code: np.ndarray
     template: np.ndarray
@@ -55,7 +58,7 @@ def _fingerprints(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return code[kept], first[kept]
 
 
-def index_templates(templates: tuple[tuple[str, str, str], ...] = TEMPLATES) -> TemplateIndex:
+def index_templates(templates: tuple[tuple[str, str | None, str], ...] = TEMPLATES) -> TemplateIndex:
     words, codes, owners, places = [], [], [], []
     for k, (_, _, text) in enumerate(templates):
         (part,) = text_slices(pa.array([text]))
@@ -102,6 +105,16 @@ def align(text: np.ndarray, template: np.ndarray, shift: int, band: int = BAND)
     return best[1:]
 
 
+def _license_of(part: TextSlice, words: Words, first: int, end: int, last: int) -> tuple[str | None, int]:
+    """Licence named by the notice from word `first` to `end`, and the notice's end with the version; its row ends at word `last`."""
+    begin = words.start[first]
+    # One character a byte, so that places in the string are places in the data.
+    named = named_license(part.data[begin : words.end[min(end + NAME_WORDS, last) - 1]].tobytes().decode("latin-1"))
+    if named is None:
+        return None, end
+    return named[0], max(end, int(np.searchsorted(words.start[first:last], begin + named[1])) + first)
+
+
 def _notices(part: TextSlice, index: TemplateIndex, least_coverage: float) -> list[list[dict]]:
     rows = part.last - part.first
     words = words_of(part, ALPHANUMERIC)
@@ -127,30 +140,35 @@ def _notices(part: TextSlice, index: TemplateIndex, least_coverage: float) -> li
             start, end = start + after, end + after
             coverage = matched / len(index.words[template])
             if coverage >= least_coverage:
-                hits.append((matched, coverage, -start, template, end))
+                licence = index.names[template][1]
+                if licence is None:
+                    licence, end = _license_of(part, words, bounds[row] + start, bounds[row] + end, bounds[row + 1])
+                    end -= int(bounds[row])
+                if licence:
+                    hits.append((matched, coverage, -start, template, end, licence))
                 done[template] = end
                 del near[template]
         taken: list[tuple[int, int]] = []
-        for matched, coverage, start, template, end in sorted(hits, reverse=True):
+        for _, coverage, start, template, end, licence in sorted(hits, reverse=True):
             if all(end <= a or -start >= b for a, b in taken):
                 taken.append((-start, end))
                 base, data = part.bounds[row], part.data
                 span = [words.start[bounds[row] - start], words.end[bounds[row] + end - 1]]
                 place = [int(((data[base:at] & 0xC0) != 0x80).sum()) for at in span]
-                name, licence = index.names[template]
-                out[row].append({"template": name, "license": licence, "coverage": round(coverage, 4), "start": place[0], "end": place[1]})
+                out[row].append({"template": index.names[template][0], "license": licence, "coverage": round(coverage, 4), "start": place[0], "end": place[1]})
         out[row].sort(key=lambda notice: notice["start"])
     return out
 
 
 def scan_licenses(
     docs: DataFrame, text_column: str = "text", result: str = "notices", least_coverage: float = 0.8,
-    templates: tuple[tuple[str, str, str], ...] = TEMPLATES,
+    templates: tuple[tuple[str, str | None, str], ...] = TEMPLATES,
 ) -> DataFrame:
     """Add the licence notices of each text: template, licence, share of the template's words found, and span.
 
     Spans are code points, end exclusive, in order and without overlaps; where templates
-    overlap, the one with more matched words stays. A null or empty text has no notices.
+    overlap, the one with more matched words stays. A template without a licence takes the one
+    that the notice names, and a notice that names none is not reported. A null or empty text has no notices.
     Other columns stay, except one already named ``result``, which is replaced.
     """
     limit_batches(docs.sparkSession)

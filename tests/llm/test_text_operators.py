@@ -115,7 +115,7 @@ def test_licence_notices_are_found_when_slightly_changed(spark, odd):
     text = "Intro.\nPermission to use, copy, modify and distribute this fine software for any purpose with or without fee is hereby granted, " \
            "provided that the above copyright notice and this permission notice appear in all copies. é Released under the MIT License. End"
     (row,) = licenses.scan_licenses(spark.createDataFrame([(text,)], "text string")).collect()
-    assert [n.template for n in row.notices] == ["isc-text", "mit-statement"]
+    assert [n.template for n in row.notices] == ["isc-text", "released-statement"]
     assert text[row.notices[1].start : row.notices[1].end] == "Released under the MIT License"
     assert 0.8 <= row.notices[0].coverage < 1 and row.notices[1].coverage == 1
     assert all(r.notices == [] for r in licenses.scan_licenses(odd).collect())
@@ -129,6 +129,24 @@ def test_reserved_rights_are_found_alone_after_a_name_and_repeated(spark):
     assert {n.license for r in rows for n in r.notices} == {"proprietary"}
 
 
+def test_licences_with_a_common_wording_are_told_apart(spark):
+    header = "This {0} is free software; you can redistribute it and/or modify it under the terms of the GNU {1}General Public License as " \
+             "published by the Free Software Foundation; either version {2} of the License, or (at your option) any later version."
+    want = {
+        header.format("program", "", "2"): "GPL-2.0", header.format("program", "", "3"): "GPL-3.0",
+        header.format("library", "Lesser ", "2.1"): "LGPL-2.1", header.format("program", "Affero\n * ", "3"): "AGPL-3.0",
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+        "This work is licensed under the GNU General Public License v3.0 é": "GPL-3.0",
+        "This work is licensed under the GNU General Public License.": "GPL",
+        "Licensed under CC BY 3.0": "CC-BY-3.0", "Licensed under CC BY 2.5.": "CC-BY-2.5", "Licensed under CC BY-NC-SA 4.0": "CC-BY-NC-SA-4.0",
+        "Licensed under CC BY-SA 4.0": "CC-BY-SA-4.0", "Licensed under the Apache License, Version 1.1": "Apache-1.1",
+        "Released under the BSD License": "BSD", "Released under the MIT License": "MIT", "Released under the old License": None,
+    }
+    rows = licenses.scan_licenses(spark.createDataFrame([(t,) for t in want], "text string")).collect()
+    assert {r.text: [n.license for n in r.notices] for r in rows} == {t: [n] if n else [] for t, n in want.items()}
+    assert [r.text[n.start : n.end] for r in rows for n in r.notices if n.license == "CC-BY-2.5"] == ["Licensed under CC BY 2.5"]
+
+
 def test_languages_on_held_out_documents(spark, data_root, odd):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     held_out = F.col("doc_id") % 3 == 0
