@@ -29,15 +29,33 @@ class Kind(NamedTuple):
     context: str
 
 
+#: Characters of an IBAN by country.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+_COUNTRIES = "|".join(IBAN_LENGTHS.values()).replace(" ", "|")
+#: The country's length, so that capitals or digits after a number are not taken for a part of it; other countries may have any.
+_IBAN = "|".join(
+    [rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}" for length, countries in IBAN_LENGTHS.items()]
+    + [rf"(?!{_COUNTRIES})[A-Z]{{2}}[0-9]{{2}}(?:\x20?[A-Z0-9]){{11,30}}"]
+)
 _LOCAL, _LABEL = "[A-Za-z0-9._%+-]", "[A-Za-z0-9-]"
 KINDS = (
     Kind("email", rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@{_LABEL}++(?:\.{_LABEL}++)++", "@", 0.9, r"(?i)mail|contact|write"),
     Kind("ip", r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", r"[0-9]\.[0-9]", 0.6, r"(?i)\bip\b|address|host|server"),
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", r"[0-9][\x20-]?[0-9]", 0.7, r"(?i)card|visa|payment|credit"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]", 0.7, r"(?i)phone|call|mobile|\btel"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])", r"[A-Z]{2}[0-9]{2}", 0.8, r"(?i)iban|account|bank"),
+    Kind("iban", rf"(?<![A-Za-z0-9])(?:{_IBAN})(?![A-Za-z0-9])", r"[A-Z]{2}[0-9]{2}", 0.8, r"(?i)iban|account|bank"),
     Kind("secret", r"""(?i)(?<![A-Za-z0-9])(?:password|passwd|secret|token|api_?key)\x20?[=:]\x20?["']?[A-Za-z0-9_+/.-]{8,200}""", r"[=:]", 0.6, r"(?i)login|credential|auth"),
 )
+#: Cards within a longer run of digits, such as one before its expiry date: whole groups as cards have them, from an issuer's first digits.
+_CARD_GROUPS = (
+    r"[0-9]{4}(?:[\x20-][0-9]{4}){3}[\x20-][0-9]{3}", r"[0-9]{4}(?:[\x20-][0-9]{4}){3}",
+    r"[0-9]{4}[\x20-][0-9]{6}[\x20-][0-9]{5}", r"[0-9]{4}[\x20-][0-9]{6}[\x20-][0-9]{4}", r"[0-9]{13,19}",
+)
 BASE_KINDS = ("email", "ip", "card", "phone")
 #: Words that speak for an example rather than a person's data.
 DOUBTFUL_CONTEXT = r"(?i)example|sample|dummy|version|\btest"
@@ -116,7 +134,7 @@ def mask_personal_data(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """Replace confirmed personal data by its kind in brackets, such as ``[EMAIL]``.
 
     Kinds are masked one after another, longest forms first, so overlapping spans are masked
-    by the first of them. Texts without personal data, null ones included, are unchanged.
+    by the first of them. Card numbers are also found among the groups of a longer run of digits. Texts without personal data, null ones included, are unchanged.
     """
     order = ("secret", "iban", "phone", "card", "email", "ip")
     text = F.col(text_column)
@@ -125,11 +143,19 @@ def mask_personal_data(docs: DataFrame, text_column: str = "text") -> DataFrame:
     return docs
 
 
+def _cards_masked(run: Column) -> Column:
+    """A run of digits that is no card number as a whole, with the card numbers among its groups masked."""
+    tried = [F.regexp_extract_all(run, F.lit(rf"(?<![0-9])(?=[3-6]|2[2-7])(?=({groups})(?![0-9]))"), F.lit(1)) for groups in _CARD_GROUPS]
+    cards = F.array_join(F.filter(F.array_distinct(F.concat(*tried)), lambda c: _confirmed("card", c)), "|")
+    return F.when(cards == "", run).otherwise(F.regexp_replace(run, F.concat(F.lit("(?<![0-9])(?:"), cards, F.lit(")(?![0-9])")), F.lit("[CARD]")))
+
+
 def _masked(text: Column, kind: Kind) -> Column:
+    rest = _cards_masked if kind.name == "card" else lambda match: match
     pieces = F.zip_with(
         F.split(text, kind.pattern, -1), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)),
         lambda between, match: F.concat(
-            between, F.when(match.isNull(), "").when(_confirmed(kind.name, match), f"[{kind.name.upper()}]").otherwise(match)
+            between, F.when(match.isNull(), "").when(_confirmed(kind.name, match), f"[{kind.name.upper()}]").otherwise(rest(match))
         ),
     )
     return F.array_join(pieces, "")

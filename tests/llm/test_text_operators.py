@@ -86,6 +86,22 @@ def test_personal_data_spans_and_masks(spark, odd):
     assert personal_data.find_personal_data(odd, result="spans").columns == odd.columns
 
 
+def test_numbers_followed_by_more_capitals_or_digits(spark):
+    # Made-up sentences around the usual sample numbers.
+    texts = {
+        "DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX": "[IBAN] BIC COBADEFFXXX", "DE89370400440532013000 EUR 50": "[IBAN] EUR 50",
+        "NO93 8601 1117 947 GB82 WEST 1234 5698 7654 32 12": "[IBAN] [IBAN] 12", "DE89 3704 0044 0532 0130 01 EUR": "DE89 3704 0044 0532 0130 01 EUR",
+        "4111 1111 1111 1111 12/27": "[CARD] 12/27", "no 2024 4111-1111-1111-1111 123": "no 2024 [CARD] 123",
+        "378282246310005 0127 5555555555554444": "[CARD] 0127 [CARD]", "3782 822463 10005 0127": "[CARD] 0127",
+        "2019 2020 2021 2022 2023 2024 2025": "2019 2020 2021 2022 2023 2024 2025", "4111 1111 1111 1112 12": "4111 1111 1111 1112 12",
+    }
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert [r.text for r in personal_data.mask_personal_data(docs).collect()] == list(texts.values())
+    for row in personal_data.find_personal_data(docs).collect():
+        assert sum(s.kind == "iban" for s in row.personal_data) == texts[row.text].count("[IBAN]")
+        assert [(s.kind, s.start, s.end) for s in row.personal_data if s.kind in personal_data.BASE_KINDS] == _base_spans(row.text)
+
+
 def test_benchmark_windows_match_brute_force_in_one_block_or_many(spark):
     rng = np.random.default_rng(3)
     text = lambda n: " ".join(rng.choice(["a", "b", "C", "é-1"], size=n))
