@@ -49,7 +49,7 @@ KINDS = (
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", r"[0-9][\x20-]?[0-9]", 0.7, r"(?i)card|visa|payment|credit"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]", 0.7, r"(?i)phone|call|mobile|\btel"),
     Kind("iban", rf"(?<![A-Za-z0-9])(?:{_IBAN})(?![A-Za-z0-9])", r"[A-Z]{2}[0-9]{2}", 0.8, r"(?i)iban|account|bank"),
-    Kind("secret", r"""(?i)(?<![A-Za-z0-9])(?:password|passwd|secret|token|api_?key)\x20?[=:]\x20?["']?[A-Za-z0-9_+/.-]{8,200}""", r"[=:]", 0.6, r"(?i)login|credential|auth"),
+    Kind("secret", r"""(?i)(?<![A-Za-z0-9])(?:password|passwd|secret|token|api_?key)\x20?[=:]\x20?["']?[A-Za-z0-9_+/.-]{8,}+""", r"[=:]", 0.6, r"(?i)login|credential|auth"),
 )
 #: Cards within a longer run of digits, such as one before its expiry date: whole groups as cards have them, from an issuer's first digits.
 _CARD_GROUPS = (

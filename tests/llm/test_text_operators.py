@@ -102,6 +102,14 @@ def test_numbers_followed_by_more_capitals_or_digits(spark):
         assert [(s.kind, s.start, s.end) for s in row.personal_data if s.kind in personal_data.BASE_KINDS] == _base_spans(row.text)
 
 
+def test_long_secrets_are_masked_to_their_end(spark):
+    # A made-up token, as long as signed web tokens are.
+    text = "token=" + "eyJhbGci.Ab3_-" * 60 + " end"
+    docs = spark.createDataFrame([(text,)], "text string")
+    assert personal_data.mask_personal_data(docs).first().text == "[SECRET] end"
+    assert [(s.start, s.end) for s in personal_data.find_personal_data(docs).first().personal_data if s.kind == "secret"] == [(0, len(text) - 4)]
+
+
 def test_benchmark_windows_match_brute_force_in_one_block_or_many(spark):
     rng = np.random.default_rng(3)
     text = lambda n: " ".join(rng.choice(["a", "b", "C", "é-1"], size=n))
