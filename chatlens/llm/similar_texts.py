@@ -274,8 +274,22 @@ def similar_text_groups(
 def drop_similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
     """Keep the document with the smallest id of every group of similar texts.
 
-    Options are those of ``similar_text_groups``. Documents without words or without an id stay.
+    Options are those of ``similar_text_groups``. Documents without words stay. Of rows that
+    repeat an id and its text one is kept. A row without an id takes part under a large id
+    made from its text, so it only stays where no document of its group has a smaller one.
     """
-    groups = similar_text_groups(docs, id_column, text_column, **options)
-    others = groups.filter(F.col("component_id") != F.col(id_column)).select(id_column).distinct().checkpoint()
-    return docs.join(F.broadcast(others) if others.count() <= BROADCAST_IDS else others, id_column, "left_anti").select(docs.columns)
+    key = "document"
+    while key in docs.columns:
+        key += "_"
+    made = F.shiftrightunsigned(F.xxhash64(text_column), 2).bitwiseOR(F.lit(1 << 62))
+    keyed = docs.withColumn(key, F.coalesce(F.col(id_column).cast("long"), made))
+    groups = similar_text_groups(keyed, key, text_column, **options).groupBy(key)
+    marked = groups.agg((F.min("component_id") != F.col(key)).alias("other"), F.count("*").alias("rows")).filter("other or rows > 1").checkpoint()
+    sized = lambda ids: F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+    kept = keyed.join(sized(marked.filter("other").select(key)), key, "left_anti")
+    repeated = marked.filter("not other").select(key)
+    if not repeated.isEmpty():
+        repeated = sized(repeated)
+        once = kept.join(repeated, key, "left_semi").dropDuplicates([key, text_column])
+        kept = kept.join(repeated, key, "left_anti").unionByName(once)
+    return kept.select(docs.columns)

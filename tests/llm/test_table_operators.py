@@ -55,6 +55,15 @@ def test_similar_texts_with_repeated_and_missing_ids(spark):
     assert similar_text_groups(docs.limit(0)).count() == 0
 
 
+def test_similar_texts_are_kept_once_when_rows_repeat_or_lack_an_id(spark):
+    rows = [(1, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f"), (None, "a b c d e f"), (None, "p q r s t u"), (None, "p q r s t u"),
+            (None, "P q r  s t u"), (3, "g h i j k l"), (3, "m n o p q r"), (4, ""), (4, ""), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [(r.doc_id, (r.text or "").lower().split()) for r in drop_similar_texts(docs).collect()]
+    want = [(1, "a b c d e f"), (None, "p q r s t u"), (3, "g h i j k l"), (3, "m n o p q r"), (4, ""), (5, "")]
+    assert sorted(kept, key=str) == sorted([(i, t.split()) for i, t in want], key=str)
+
+
 def test_components_of_long_paths(spark):
     links = [(i, i + 1) for i in range(0, 40)] + [(100, 101), (101, 100), (7, 7), (None, 3)]
     found = {r.node: r.label for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
