@@ -1,15 +1,12 @@
-"""Remove passages that already occur in an earlier document, by refining buckets of byte strings.
+"""Remove passages that already occur in an earlier document, by comparing identifiers of byte strings.
 
-Two equal strings of a given length agree in their first part and in what follows at later
-offsets. So strings are first put in buckets by a short q-gram and a bucket is refined by
-the identifiers of longer strings and of later offsets, until equal identifiers mean equal
-strings. Two measures keep this far below one entry for each byte:
+Equal identifiers mean equal strings. Two measures keep this far below one entry for each byte:
 
 * In each string the least q-gram hash is its anchor. Neighbouring strings with the same
   anchor form one segment, and the anchor's q-gram is the first bucket of the segment.
   Segments with equal bytes are settled at once: all but the earliest document's repeat.
-* Only buckets that hold different segments are refined, by single strings: the identifiers
-  at a string's start and at the offset of its second half together give the string's own.
+* Only buckets that hold different segments are looked at by single strings, in one pass: the
+  hashes of a string's two halves together give its identifier.
 
 Entries travel in packed arrays, many to a row. Before they leave a task, equal entries are
 reduced to the earliest document, so a passage that every document has stays small.
