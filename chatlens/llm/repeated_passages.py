@@ -36,16 +36,16 @@ _PLACE = (np.uint64(1) << _PLACE_BITS) - np.uint64(1)
 _LAST_ID = np.iinfo(np.int64).max
 #: What is known of an entry: the segment repeats, the segment's bucket needs refining, the string repeats.
 REPEATED, OPEN, STRING_REPEATED = range(3)
-_ENTRIES = "known boolean, target int, kind byte, ids binary, codes binary"
+_ENTRIES = "known boolean, target int, kind byte, ids binary, codes binary, buckets binary"
 
 
 class Segments(NamedTuple):
-    """First and last string start of each segment, its row, its anchor's hash and its own identifier."""
+    """First and last string start of each segment, its row, its bucket (from its anchor's hash) and its own identifier."""
 
     first: np.ndarray
     last: np.ndarray
     row: np.ndarray
-    anchor: np.ndarray
+    bucket: np.ndarray
     code: np.ndarray
 
 
@@ -71,8 +71,9 @@ def segments_of(part: TextSlice, length: int, rolling: RollingHash) -> Segments:
     """Cut the strings of ``length`` bytes of every row into segments with a common anchor."""
     size, gram = len(part.data), min(GRAM, length)
     none = np.zeros(0, np.int64)
+    nothing = Segments(none, none, none, none.astype(np.uint32), none.astype(np.uint64))
     if size < length:
-        return Segments(none, none, none, none.astype(np.uint64), none.astype(np.uint64))
+        return nothing
     at = np.arange(size - gram + 1)
     grams = rolling.of(at, at + gram)
     anchor = _sliding_minimum((grams & ~_PLACE) | at.astype(np.uint64), length - gram + 1) & _PLACE
@@ -80,36 +81,38 @@ def segments_of(part: TextSlice, length: int, rolling: RollingHash) -> Segments:
     row = np.repeat(np.arange(len(row_size)), row_size)[: len(anchor)]
     start = np.flatnonzero(at[: len(anchor)] + length <= part.bounds[1:][row])
     if not len(start):
-        return Segments(none, none, none, none.astype(np.uint64), none.astype(np.uint64))
+        return nothing
     new = np.ones(len(start), dtype=bool)
     new[1:] = (anchor[start[1:]] != anchor[start[:-1]]) | (row[start[1:]] != row[start[:-1]])
     first = start[new]
     last = start[np.append(np.flatnonzero(new)[1:], len(start)) - 1]
-    found = grams[anchor[first].astype(np.int64)]
-    code = (found & ~np.uint64(0xFFFFFFFF)) | (rolling.of(first, last + length) >> np.uint64(32))
-    return Segments(first, last, row[first], found, code)
+    bucket = (grams[anchor[first].astype(np.int64)] >> np.uint64(32)).astype(np.uint32)
+    return Segments(first, last, row[first], bucket, rolling.of(first, last + length))
 
 
 def _home(ids: np.ndarray, homes: int) -> np.ndarray:
     return (mix(ids.view(np.uint64)) % np.uint64(homes)).astype(np.int32)
 
 
-def _rows(known: bool, kind: int, target: np.ndarray, ids: np.ndarray, codes: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One row for each target, with its entries packed."""
+def _rows(
+    known: bool, kind: int, target: np.ndarray, ids: np.ndarray, codes: np.ndarray, buckets: np.ndarray | None = None
+) -> Iterator[pa.RecordBatch]:
+    """One row for each target, with its entries packed; only segments that are yet to be settled need their buckets."""
     if not len(ids):
         return
     order = np.argsort(target, kind="stable")
     target, ids, codes = target[order], ids[order], codes[order]
+    buckets = np.zeros(0, np.uint32) if buckets is None else buckets[order]
     cuts = np.flatnonzero(np.diff(target, prepend=-1))
     bounds = np.append(cuts, len(target))
-    packed = [(_pack_ids(ids[a:b]), codes[a:b].tobytes()) for a, b in zip(bounds, bounds[1:])]
+    packed = [(_pack_ids(ids[a:b]), codes[a:b].tobytes(), buckets[a:b].tobytes()) for a, b in zip(bounds, bounds[1:])]
     size = len(cuts)
     yield pa.record_batch(
         [
             pa.array([known] * size), pa.array(target[cuts].astype(np.int32)), pa.array(np.full(size, kind, np.int8)),
-            pa.array([p[0] for p in packed], pa.binary()), pa.array([p[1] for p in packed], pa.binary()),
+            *(pa.array(column, pa.binary()) for column in zip(*packed)),
         ],
-        names=["known", "target", "kind", "ids", "codes"],
+        names=["known", "target", "kind", "ids", "codes", "buckets"],
     )
 
 
@@ -148,14 +151,17 @@ def _string_codes(rolling: RollingHash, start: np.ndarray, length: int) -> np.nd
     return mix(rolling.of(start, middle) * np.uint64(3) + mix(rolling.of(middle, start + length)))
 
 
-def _send(ids: np.ndarray, codes: np.ndarray, parts: int, homes: int, kind: int) -> Iterator[pa.RecordBatch]:
-    """Entries for their buckets' parts; those that an earlier document of this task has are known already."""
+def _send(
+    ids: np.ndarray, codes: np.ndarray, parts: int, homes: int, kind: int, buckets: np.ndarray | None = None
+) -> Iterator[pa.RecordBatch]:
+    """Entries for their buckets' parts, or their codes' without buckets; those that an earlier document of this task has are known already."""
     order, new, repeated = _first_owners(ids, codes)
     late = order[repeated]
     yield from _rows(True, kind, _home(ids[late], homes), ids[late], codes[late])
     first = np.sort(order[new])
-    part = (mix(codes[first] >> np.uint64(32)) % np.uint64(parts)).astype(np.int32)
-    yield from _rows(False, kind, part, ids[first], codes[first])
+    dealt_by = codes[first] >> np.uint64(32) if buckets is None else buckets[first].astype(np.uint64)
+    part = (mix(dealt_by) % np.uint64(parts)).astype(np.int32)
+    yield from _rows(False, kind, part, ids[first], codes[first], None if buckets is None else buckets[first])
 
 
 def _remains(part: TextSlice, covered: np.ndarray) -> list[tuple[int, int, int, bytes]]:
@@ -192,25 +198,29 @@ def remove_repeated_passages(
         return pa.array(_home(ids.to_numpy(zero_copy_only=False).astype(np.int64), homes))
 
     def claim_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def sent() -> Iterator[pa.RecordBatch]:
+            ids, codes, buckets = map(np.concatenate, zip(*found))
+            return _send(ids, codes, parts, homes, REPEATED, buckets)
+
         found = []
         for batch in batches:
             ids = batch.column("id").to_numpy()
             for part in text_slices(batch.column("text")):
                 segments = segments_of(part, length, RollingHash(byte_codes(part.data)))
-                found.append((ids[part.first : part.last][segments.row], segments.code))
+                found.append((ids[part.first : part.last][segments.row], segments.code, segments.bucket))
                 if len(found) == SLICES_SENT:
-                    yield from _send(*map(np.concatenate, zip(*found)), parts, homes, REPEATED)
+                    yield from sent()
                     found.clear()
         if found:
-            yield from _send(*map(np.concatenate, zip(*found)), parts, homes, REPEATED)
+            yield from sent()
 
     def settle_segments(table: pa.Table) -> pa.Table:
         ids, codes = _unpacked(table)
+        buckets = np.concatenate([np.zeros(0, np.uint32), *(np.frombuffer(b, np.uint32) for b in table.column("buckets").to_pylist())])
         order, new, repeated = _first_owners(ids, codes)
-        bucket = codes[order] >> np.uint64(32)
-        kinds = np.cumsum(np.append(0, new))
-        start, end = np.searchsorted(bucket, bucket, "left"), np.searchsorted(bucket, bucket, "right")
-        open_ = order[new & (kinds[end] - kinds[start] > 1)]
+        different = order[new]
+        _, bucket, kinds = np.unique(buckets[different], return_inverse=True, return_counts=True)
+        open_ = different[kinds[bucket] > 1]
         late = order[repeated]
         return pa.Table.from_batches(
             [*_rows(True, REPEATED, _home(ids[late], homes), ids[late], codes[late]), *_rows(True, OPEN, _home(ids[open_], homes), ids[open_], codes[open_])],
@@ -283,4 +293,4 @@ def _kept(entries: DataFrame) -> DataFrame:
 
 
 def _schema() -> pa.Schema:
-    return pa.schema([("known", pa.bool_()), ("target", pa.int32()), ("kind", pa.int8()), ("ids", pa.binary()), ("codes", pa.binary())])
+    return pa.schema([("known", pa.bool_()), ("target", pa.int32()), ("kind", pa.int8()), ("ids", pa.binary()), ("codes", pa.binary()), ("buckets", pa.binary())])

@@ -4,12 +4,14 @@ import hashlib
 import os
 
 import numpy as np
+import pyarrow as pa
 
 import corpus_pipeline
 from chatlens.llm.groups import connected_components
 from chatlens.llm.nearest import nearest_neighbours
-from chatlens.llm.repeated_passages import remove_repeated_passages
+from chatlens.llm.repeated_passages import remove_repeated_passages, segments_of
 from chatlens.llm.similar_texts import drop_similar_texts, similar_text_groups
+from chatlens.llm.words import RollingHash, byte_codes, text_slices
 
 
 def _variants(rng, groups=12, each=9, words=60):
@@ -96,6 +98,18 @@ def test_repeated_passages_match_brute_force(spark):
     assert remove_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_segments_of_one_bucket_differ_in_all_bits_of_their_identifier():
+    rng = np.random.default_rng(8)
+    filler = lambda: "".join(rng.choice(list("abcdefgh"), size=30))
+    (part,) = text_slices(pa.array([f"{filler()}one frequent phrase that everybody writes{filler()}" for _ in range(2000)]))
+    segments = segments_of(part, 50, RollingHash(byte_codes(part.data)))
+    buckets, size = np.unique(segments.bucket, return_counts=True)
+    codes = segments.code[segments.bucket == buckets[size.argmax()]]
+    assert len(codes) > 100
+    for shift in (0, 32):
+        assert len(np.unique(codes >> np.uint64(shift) & np.uint64(0xFFFFFFFF))) > 0.99 * len(np.unique(codes)) > 100
+
+
 def test_neighbours_reach_the_asked_recall_and_break_ties(spark):
     rng = np.random.default_rng(6)
     vectors = rng.normal(size=(3000, 24)).round(3)
