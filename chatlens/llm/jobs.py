@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 from chatlens.llm import (
     byte_bpe,
     chat_format,
+    clusters,
     decontamination,
+    filter_audit,
     languages,
     licenses,
     nearest,
     personal_data,
+    quality,
     repeated_passages,
     similar_texts,
     toxicity,
@@ -125,3 +128,42 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without 50-byte passages that an earlier document has."""
     return repeated_passages.remove_repeated_passages(_read(spark, folder, "documents"), length=50, keep_bytes=False)
+
+
+def filter_order_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove per source, at each step of every order in which they can run.
+
+    The filters are: A under 200 words, B under half of the words distinct, C over 2 % capitals, D odd
+    signs, E the text of a smaller id. Losses of labelled good and of toxic documents are counted apart.
+    """
+    text = F.coalesce("text", F.lit(""))
+    rules = filter_audit.text_failures(text).values()
+    docs = _read(spark, folder, "documents").select(
+        "doc_id", F.coalesce("source", F.lit("")).alias("part"), F.unhex(F.sha2(text, 256)).alias("digest"),
+        *[failed.alias(name) for name, failed in zip("ABCD", rules)],
+    )
+    labels = _read(spark, folder, "labels").filter("doc_id is not null").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic")
+    )
+    marked = filter_audit.mark_repeats(docs, "doc_id", "digest", "E").join(labels, "doc_id", "left")
+    return filter_audit.audit_filter_orders(
+        marked, F.col("part"), {name: F.col(name) for name in "ABCDE"}, {name: F.col(name) for name in ("good", "toxic")}
+    )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of each document, learned from unlabelled texts and the good ones among labels that are not held out."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text")
+    held_out = _fold(4) == 2
+    model = quality.fit_quality(docs, _read(spark, folder, "labels").filter(~held_out & (F.col("quality") == 1)))
+    return quality.score_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), F.col("quality").alias("score"),
+        (F.col("quality") >= quality.ACCEPT_FROM).cast("int").alias("predicted"),
+    )
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of each 64-component vector after ten rounds of exact k-means with eight centroids."""
+    return clusters.cluster_vectors(_read(spark, folder, "embeddings")).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", clusters.centroid_digest("centroid").alias("centroid_sha256")
+    )
