@@ -217,3 +217,36 @@ SELECT client_id, closer_kind, word, CAST(count(*) AS BIGINT) AS occurrences,
        CAST(count(DISTINCT rid) AS BIGINT) AS comments
 FROM w GROUP BY ALL
 """
+
+UNRESOLVED_CHAT_BACKLOG_SQL = """
+WITH versions AS (
+    SELECT client_id, room_code, CAST(exported_at AS DATE) AS day, exported_at, file_name,
+           coalesce(room_status = 'RESOLVED', false) AS resolved
+    FROM chat_exports WHERE room_code IS NOT NULL AND exported_at IS NOT NULL
+), states AS (
+    SELECT client_id, room_code, day, resolved,
+           lag(resolved) OVER (PARTITION BY client_id, room_code ORDER BY day) AS before
+    FROM versions
+    QUALIFY row_number() OVER (PARTITION BY client_id, room_code, day
+                               ORDER BY exported_at DESC, file_name DESC NULLS LAST, resolved DESC) = 1
+), chats AS (SELECT DISTINCT client_id, room_code FROM versions), days AS (SELECT DISTINCT client_id, day FROM versions),
+latest AS (
+    SELECT d.client_id, d.day, s.room_code, arg_max(s.resolved, s.day) AS resolved,
+           arg_max(s.resolved, s.day) FILTER (WHERE s.day < d.day) AS before
+    FROM days d JOIN (SELECT client_id, room_code, day, resolved FROM states) s ON s.client_id = d.client_id AND s.day <= d.day
+    GROUP BY ALL
+)
+SELECT client_id, day, CAST(count(*) FILTER (WHERE NOT resolved) AS BIGINT) AS unresolved_chats,
+       CAST(count(*) FILTER (WHERE NOT resolved AND before IS NOT FALSE) AS BIGINT) AS became_unresolved,
+       CAST(count(*) FILTER (WHERE resolved AND before IS FALSE) AS BIGINT) AS became_resolved
+FROM latest GROUP BY ALL
+"""
+
+# Exact counts that the sketched ones are compared with.
+MONTHLY_UNIQUE_USERS_SQL = TYPED_CHATS_CTE + """
+, kept AS (SELECT client_id, CAST(month(ended_at) AS INTEGER) AS month, user_id FROM typed WHERE status = 'RESOLVED')
+SELECT CASE WHEN grouping(client_id) = 0 AND grouping(month) = 0 THEN 'client_month' WHEN grouping(client_id) = 0 THEN 'client'
+            WHEN grouping(month) = 0 THEN 'month' ELSE 'all' END AS level,
+       client_id, month, CAST(count(DISTINCT CASE WHEN user_id IS NOT NULL THEN (client_id, user_id) END) AS DOUBLE) AS users
+FROM kept GROUP BY CUBE (client_id, month)
+"""

@@ -16,6 +16,7 @@ from chatlens.functions.months import check_report_month
 from chatlens.operators import (
     activity,
     agents,
+    backlog,
     comments,
     csat,
     estimates,
@@ -25,11 +26,12 @@ from chatlens.operators import (
     quality,
     reports,
     requests,
+    sketches,
     trends,
     value_tables,
     versions,
 )
-from chatlens.plans import incremental, publish, scheduling
+from chatlens.plans import incremental, publish, refresh, scheduling
 from chatlens.plans.workspace import checkpoint_root, fresh_dir
 from chatlens.sources import csv_files, export_lines
 from chatlens.sources.typed import load_chats, read_table, spread, typed_chats
@@ -159,6 +161,27 @@ def report_suite(
     return publish.suite_row_counts(spark, result, result.clients)
 
 
+def changed_report_refresh(
+    spark: SparkSession, folder: str, root: str | None = None, month: int = DEFAULT_REPORT_MONTH,
+    exported_before: str = "2025-05-15 00:00:00",
+) -> DataFrame:
+    """Publish the reports as of an earlier moment, then bring them up to date: which reports changed since."""
+    root = root or fresh_dir(spark, "reports")
+    chats = load_chats(spark, folder)
+    refresh.refresh_reports(chats.filter(F.col("exported_at") < F.lit(exported_before).cast("timestamp_ntz")), root, month)
+    return refresh.refresh_reports(chats, root, month)
+
+
+def monthly_report_sketches(
+    spark: SparkSession, folder: str, root: str | None = None, month: int = DEFAULT_REPORT_MONTH
+) -> DataFrame:
+    """Store each client's monthly user sketches beside its reports; unique users by month, client and both from them alone."""
+    root = root or fresh_dir(spark, "reports")
+    stored = publish.publish_suite(load_chats(spark, folder), None, root, month, reports=(sketches.USER_SKETCHES,))
+    paths = stored.paths[sketches.USER_SKETCHES.folder]
+    return sketches.unique_users(publish.read_back(spark, root, month, sketches.USER_SKETCHES.folder, paths))
+
+
 # --- month-wide views ---------------------------------------------------------------
 
 def all_months_hourly_volume(spark: SparkSession, folder: str) -> DataFrame:
@@ -289,6 +312,10 @@ def incremental_export_merge(spark: SparkSession, folder: str, state: str | None
 
 # --- user activity ----------------------------------------------------------------------
 
+def unresolved_chat_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    return backlog.unresolved_chat_backlog(read_table(spark, folder, "chat_exports"))
+
+
 def user_activity_profile(spark: SparkSession, folder: str) -> DataFrame:
     return activity.user_activity_profile(load_chats(spark, folder))
 

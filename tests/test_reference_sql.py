@@ -52,6 +52,7 @@ CASES = {
     "csat_by_recipe": A.CSAT_BY_RECIPE_SQL,
     "csat_by_channel_device": A.CSAT_BY_CHANNEL_DEVICE_SQL,
     "os_version_mix": A.OS_VERSION_MIX_SQL,
+    "unresolved_chat_backlog": A.UNRESOLVED_CHAT_BACKLOG_SQL,
 }
 
 
