@@ -3,9 +3,12 @@
     python -m chatlens --exports <CSV folder or chat_exports Parquet> --export-root <folder> \\
         [--month 3] [--client ID ...]
 
+    python -m chatlens --inbox <folder of client_id/date/name.csv> --export-root <folder> [--month 3]
+
 Without ``--month`` the calendar month before today is used. CSV input is read
 with header checks; a ``.parquet`` path is read as the raw export table (it must
-carry ``client_id``). CSV input without a ``client_id`` column needs ``--client``.
+carry ``client_id``). CSV input without a ``client_id`` column needs ``--client``. An
+inbox holds the files of many clients, whose ids are taken from the paths.
 """
 
 from __future__ import annotations
@@ -17,14 +20,16 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from chatlens.functions.months import check_report_month
-from chatlens.plans import publish
+from chatlens.plans import inbox, publish
 from chatlens.sources.csv_files import read_export_files
 from chatlens.sources.typed import typed_chats
 
 
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="chatlens", description="Publish the monthly chat report suite.")
-    parser.add_argument("--exports", required=True, nargs="+", help="CSV files/folders or one Parquet table")
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--exports", nargs="+", help="CSV files/folders or one Parquet table")
+    source.add_argument("--inbox", help="folder with the CSV files of many clients")
     parser.add_argument("--export-root", required=True, help="report root folder")
     parser.add_argument("--month", type=int, help="report month 1-12 (default: last calendar month)")
     parser.add_argument("--client", action="append", help="client id(s); required for CSV input without client_id")
@@ -35,6 +40,10 @@ def main(argv=None) -> None:
     check_report_month(month)
 
     spark = SparkSession.builder.appName("chatlens-report-suite").getOrCreate()
+    if args.inbox:
+        totals = inbox.publish_inbox(spark, args.inbox, args.export_root, month)
+        totals.orderBy("client_id", "report").show(totals.count(), False)
+        return
     if len(args.exports) == 1 and args.exports[0].rstrip("/").endswith(".parquet"):
         raw = spark.read.parquet(args.exports[0])
     else:

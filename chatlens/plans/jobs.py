@@ -33,7 +33,7 @@ from chatlens.operators import (
 )
 from chatlens.plans import incremental, publish, refresh, scheduling
 from chatlens.plans.workspace import checkpoint_root, fresh_dir
-from chatlens.sources import csv_files, export_lines
+from chatlens.sources import csv_files, export_lines, inbox
 from chatlens.sources.typed import load_chats, read_table, spread, typed_chats
 
 
@@ -120,11 +120,6 @@ def default_report_month(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- publishing ---------------------------------------------------------------------
 
-def _clients(raw: DataFrame) -> list[str]:
-    """Client ids of the input; one row per client, bounded by the client count."""
-    return sorted(r[0] for r in raw.select("client_id").distinct().collect())
-
-
 def parquet_sink(
     spark: SparkSession, folder: str, root: str | None = None, month: int = DEFAULT_REPORT_MONTH
 ) -> DataFrame:
@@ -234,25 +229,18 @@ def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_round_trip(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Write each client's export rows as CSV under ``<root>/<client_id>``, read them
-    back with header checks and return the monthly chat summary of what was read.
+    """Write the export rows as CSV files in a folder per client, read them back with header
+    checks and return the monthly chat summary of what was read.
 
     The client id of a read row comes from its folder."""
-    root = (root or fresh_dir(spark, "csv-exports")).rstrip("/")
-    raw = read_table(spark, folder, "chat_exports").persist()
-    try:
-        clients = _clients(raw)
-        tasks = [
-            (lambda c=c: csv_files.write_export_files(
-                raw.filter(F.col("client_id") == F.lit(c)), f"{root}/{publish.check_client_id(c)}"))
-            for c in clients
-        ]
-        publish._run_parallel(tasks, 16)
-    finally:
-        raw.unpersist()
-    back = csv_files.read_export_files(spark, [f"{root}/{c}" for c in clients])
-    client = F.regexp_extract("file_name", r"\Q" + root.split(":", 1)[-1] + r"\E/(.+)/[^/]+$", 1)
-    return reports.monthly_chat_summary(typed_chats(back.withColumn("client_id", client)))
+    root = root or fresh_dir(spark, "csv-exports")
+    csv_files.write_client_files(read_table(spark, folder, "chat_exports"), root)
+    lines = inbox.file_lines(inbox.csv_files(spark, root), root)
+    rejected = export_lines.rejected_files(lines).select("file_name").take(5)
+    if rejected:
+        raise ValueError(f"export files with a wrong header: {', '.join(r[0] for r in rejected)}")
+    client = F.url_decode(F.replace(F.regexp_extract("file_name", r"\Aclient_id=([^/]+)/", 1), F.lit("+"), F.lit("%2B")))
+    return reports.monthly_chat_summary(typed_chats(export_lines.csv_scan(lines).withColumn("client_id", client)))
 
 
 # --- data quality and versions --------------------------------------------------------

@@ -10,9 +10,10 @@ splitting when no field holds a line break.
 
 from __future__ import annotations
 
+import csv
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlens.config import MENU_HEADER_ALIASES, RAW_COLUMNS
@@ -22,7 +23,8 @@ READ_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "enforceSchema": "false",
+    # Files read together share one header line, so columns go by position.
+    "enforceSchema": "true",
     "inferSchema": "false",
     # Only an unquoted empty field is NULL; a quoted empty field stays ''.
     "nullValue": "\u0000",
@@ -74,26 +76,38 @@ def read_export_files(spark: SparkSession, paths, multi_line: bool = True) -> Da
     ``file_name`` is the source file of each row.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    groups = list(_files_by_header(spark, paths).values()) or [paths]
-    parts = [_read_alike(spark, files, multi_line) for files in groups]
+    groups = _files_by_header(spark, paths) or {"": paths}
+    parts = [_read_alike(spark, files, header, multi_line) for header, files in groups.items()]
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
-def _read_alike(spark: SparkSession, paths: list[str], multi_line: bool) -> DataFrame:
+def _read_alike(spark: SparkSession, paths: list[str], header: str, multi_line: bool) -> DataFrame:
+    """Read files with the same header line. Names come from that line, as Spark renames those that differ only in case."""
     df = spark.read.options(**READ_OPTIONS).option("multiLine", str(multi_line).lower()).csv(paths)
-    df = df.toDF(*[name.removeprefix("\ufeff") for name in df.columns]) if df.columns and df.columns[0].startswith("\ufeff") else df
-    menu = menu_column(df.columns)
+    names = next(csv.reader([header.removeprefix("\ufeff")]), [])
+    columns = dict(reversed(list(zip(names, df.columns))))
+    menu = menu_column(names)
     cols = [source_path().alias("file_name")]
-    for header, raw in RAW_COLUMNS:
-        if raw == "main_menu":
-            if menu is not None:
-                cols.append(F.col(f"`{menu}`").alias(raw))
-        elif header in df.columns:
-            cols.append(F.col(f"`{header}`").alias(raw))
+    for name, raw in RAW_COLUMNS:
+        column = columns.get(menu if raw == "main_menu" else name)
+        if column is not None:
+            cols.append(F.col(f"`{column}`").alias(raw))
     return df.select(*cols)
 
 
+def _as_exported(raw: DataFrame) -> list[Column]:
+    return [F.col(raw_name).alias(header) for header, raw_name in RAW_COLUMNS if raw_name in raw.columns]
+
+
 def write_export_files(raw: DataFrame, path: str, files: int = 1) -> None:
     """Write raw export rows as CSV with export headers (menu header ``Main_Menu``)."""
-    cols = [F.col(raw_name).alias(header) for header, raw_name in RAW_COLUMNS if raw_name in raw.columns]
-    raw.select(*cols).coalesce(files).write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    raw.select(*_as_exported(raw)).coalesce(files).write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+
+
+def write_client_files(raw: DataFrame, path: str) -> None:
+    """Write raw export rows as CSV with one folder per client, ``client_id=<id>``, in a single job.
+
+    A client with many rows gets several files, written by several tasks.
+    """
+    rows = raw.select("client_id", *_as_exported(raw)).hint("rebalance", F.col("client_id"))
+    rows.write.mode("overwrite").options(**WRITE_OPTIONS).partitionBy("client_id").csv(path)

@@ -7,8 +7,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from chatlens.operators.reports import SUITE, monthly_chat_summary, monthly_menu_usage
+from chatlens.operators.reports_sql import MONTHLY_CHAT_SUMMARY_SQL
+from chatlens.plans import jobs
 from chatlens.sources import csv_files
 from chatlens.sources.typed import typed_chats
+from tests.compare import assert_same
 from tests.golden import EXPECTED, MONTH, raw_frame, sort_key
 
 HEADER = ("RoomCode,RoomStatus,ChatEndTime,UserId,ClosedBy,UserOs,ChatChannel,CsatTriggeredAt,CsatSubmittedAt,"
@@ -103,3 +106,17 @@ def test_round_trip_keeps_every_field_of_odd_rows(spark, data_root, scratch_dir)
     back = csv_files.read_export_files(spark, f"{scratch_dir}/odd").select(*cols)
     assert back.exceptAll(raw.select(*cols)).count() == 0
     assert raw.select(*cols).exceptAll(back).count() == 0
+
+
+def test_menu_headers_that_differ_only_in_case_keep_the_first(spark, scratch_dir):
+    # Made-up record for the test.
+    body = HEADER.format(menu="Main_Menu,main_menu,") + "\nr1,RESOLVED,03-03-2025 09:15:00,u1,System,Linux,LIVECHAT,,,,first,second,start,,,,1,S,x\n"
+    _write(f"{scratch_dir}/case", "a.csv", body)
+    row = csv_files.read_export_files(spark, f"{scratch_dir}/case").first()
+    assert row.main_menu == "first" and row.recipe_flow == "start"
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_round_trip_by_client_folder_changes_no_report(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    assert_same(jobs.csv_round_trip(spark, path), path, MONTHLY_CHAT_SUMMARY_SQL)
