@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from chatlens.llm.words import RollingHash, TextSlice, limit_batches, mix, text_slices
+from chatlens.llm.words import TextSlice, limit_batches, range_codes, text_slices
 
 #: How the rank files expect a text to be cut before merging; `piece_starts` does the same to whole arrays.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -134,7 +134,9 @@ class ByteBpe:
     """Encodes and decodes; made once per Python worker from a text that is sent to it."""
 
     #: Distinct pieces remembered at a time; beyond it the memory starts anew.
-    MOST_PIECES = 1 << 19
+    MOST_PIECES = 1 << 18
+    #: Pieces encoded at a time, as the tokenizer's own results take far more room than their ids.
+    PIECES_AT_ONCE = 1 << 11
 
     def __init__(self, serialized: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -150,7 +152,8 @@ class ByteBpe:
 
     def _learn(self, codes: np.ndarray, pieces: list[str]) -> None:
         """Encode new pieces and merge them into the sorted memory."""
-        encoded = [e.ids for e in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        lots = (pieces[k : k + self.PIECES_AT_ONCE] for k in range(0, len(pieces), self.PIECES_AT_ONCE))
+        encoded = [e.ids for lot in lots for e in self._tokenizer.encode_batch_fast(lot, add_special_tokens=False)]
         count = np.array([len(ids) for ids in encoded], dtype=np.int64)
         first = np.cumsum(count) - count + len(self._ids)
         self._ids = np.concatenate((self._ids, np.array([i for ids in encoded for i in ids], dtype=np.uint32)))
@@ -177,9 +180,7 @@ class ByteBpe:
         row_start[bounds] = True
         start = np.flatnonzero(piece_starts(points, row_start[:-1]))
         end = np.append(start[1:], len(points))
-        codes, first, piece = np.unique(
-            RollingHash(mix(points.astype(np.uint64) + np.uint64(1))).of(start, end), return_index=True, return_inverse=True
-        )
+        codes, first, piece = np.unique(range_codes(points, start, end), return_index=True, return_inverse=True)
         if not self._places(codes)[1].all():
             if len(self._codes) + len(codes) > self.MOST_PIECES:
                 self._forget()
@@ -225,9 +226,10 @@ def encode_texts(docs: DataFrame, text_column: str = "text", result: str = "toke
     fields = ["ids", "start", "end"] if with_offsets else ["ids"]
 
     # One slice's tokens leave before the next slice is encoded, so memory does not follow the batch.
+    # The encoder and its memory of pieces end with the task, as workers live on and run other jobs' tasks.
     @F.arrow_udf("struct<" + ", ".join(f"{f}:array<int>" for f in fields) + ">")
     def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = worker_bpe(sent.value)
+        bpe = ByteBpe(sent.value)
         for column in columns:
             for part in text_slices(column):
                 ids, ends = bpe.encode(part)

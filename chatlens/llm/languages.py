@@ -32,9 +32,15 @@ class LanguageModel(NamedTuple):
 
 
 def _grams(part: TextSlice) -> np.ndarray:
-    """Hashed 4-gram that begins at each byte; the last ones of a row run into the next row."""
-    data = np.frombuffer(lower_bytes(part.data) + b"   ", dtype=np.uint8).astype(np.uint32)
-    word = data[:-3] | data[1:-2] << np.uint32(8) | data[2:-1] << np.uint32(16) | data[3:] << np.uint32(24)
+    """Hashed 4-gram that begins at each byte, as if blanks followed every row."""
+    data = np.frombuffer(lower_bytes(part.data), dtype=np.uint8).astype(np.uint32)
+    word = data.copy()
+    for ahead in (1, 2, 3):
+        following = np.append(data[ahead:], np.full(min(ahead, len(data)), 32, dtype=np.uint32))
+        for back in range(1, ahead + 1):
+            last = part.bounds[1:] - back
+            following[last[last >= part.bounds[:-1]]] = 32
+        word |= following << np.uint32(8 * ahead)
     return (word * np.uint32(0x9E3779B1)) >> np.uint32(32 - GRAM_BITS)
 
 

@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -255,10 +256,13 @@ def similar_text_groups(
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     profiles = _profiles(docs, words).persist()
     sent = docs.sparkSession.sparkContext.broadcast(_frequency_classes(docs, words))
-    shared = _shared_postings(_postings(docs, words, threshold, sent)).persist()
+    # The largest table by far: on disk it leaves the executors' memory to the joins over it.
+    shared = _shared_postings(_postings(docs, words, threshold, sent)).persist(StorageLevel.DISK_ONLY)
     verified = lambda pairs: _verified(pairs, docs, profiles, words, threshold, orders, sent)
     links = verified(_hub_pairs(shared, threshold))
     links = links.unionByName(verified(_open_pairs(shared, connected_components(links), threshold)))
+    shared.unpersist()
+    sent.unpersist()
 
     filled = profiles.filter("size > 0 and id is not null")
     several = filled.groupBy("id").agg(F.min("code").alias("b"), F.max("code").alias("last")).filter("b != last")

@@ -105,8 +105,23 @@ class RollingHash:
         return mix((self._sums[end] - self._sums[start]) * self._inverse[start])
 
 
-def byte_codes(data: np.ndarray, fold_case: bool = False) -> np.ndarray:
-    return (_BYTE_CODES[_LOWER] if fold_case else _BYTE_CODES)[data]
+def range_codes(symbols: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of ranges that do not overlap and are not empty, over symbols below 2**21.
+
+    Each symbol is mixed with its place in the range before the sum. Unlike a rolling hash, whose value is a
+    polynomial, this gives no two regular sequences the same value by construction.
+    """
+    size = end - start
+    if not len(size):
+        return np.zeros(0, dtype=np.uint64)
+    first = np.cumsum(size) - size
+    place = np.arange(first[-1] + size[-1]) - np.repeat(first, size)
+    own = symbols[place + np.repeat(start, size)].astype(np.uint64)
+    return mix(np.add.reduceat(mix((place.astype(np.uint64) + np.uint64(1)) << np.uint64(21) | own), first))
+
+
+def byte_codes(data: np.ndarray) -> np.ndarray:
+    return _BYTE_CODES[data]
 
 
 def words_of(part: TextSlice, word_bytes: np.ndarray = NOT_BLANK) -> Words:
@@ -122,7 +137,7 @@ def words_of(part: TextSlice, word_bytes: np.ndarray = NOT_BLANK) -> Words:
     keep = inside[cuts[:-1]]
     start, end = cuts[:-1][keep], cuts[1:][keep]
     row = np.searchsorted(part.bounds, start, side="right") - 1
-    return Words(start, end, row, RollingHash(byte_codes(part.data, fold_case=True)).of(start, end))
+    return Words(start, end, row, range_codes(_LOWER[part.data], start, end))
 
 
 class Shingles(NamedTuple):

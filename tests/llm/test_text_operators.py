@@ -5,11 +5,13 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
 from chatlens.llm import byte_bpe, chat_format, decontamination, languages, licenses, personal_data, toxicity
+from chatlens.llm.words import text_slices, words_of
 
 ODD_TEXTS = [None, "", " ", "\n\t", "é日本語 👩‍👧", "word " * 30_000, "x" * 200_000, "1" * 5_000 + "." * 5_000, "it's  we'll 'tis\r\n  end  "]
 
@@ -171,6 +173,32 @@ def test_licences_with_a_common_wording_are_told_apart(spark):
     assert [r.text[n.start : n.end] for r in rows for n in r.notices if n.license == "CC-BY-2.5"] == ["Licensed under CC BY 2.5"]
 
 
+def _regular_words(length=2048):
+    """Two made-up words of the letters a and b that polynomial hashes modulo a power of two cannot tell apart."""
+    word = "".join("ab"[place.bit_count() % 2] for place in range(length))
+    return word, word.translate(str.maketrans("ab", "ba"))
+
+
+def test_regular_words_keep_their_own_tokens(spark):
+    words = _regular_words()
+    docs = spark.createDataFrame(list(enumerate(words)), "doc_id long, text string").coalesce(1)
+    tokens = byte_bpe.decode_tokens(byte_bpe.encode_texts(docs).select("doc_id", "tokens.ids"), "ids")
+    assert [bytes(r.decoded).decode() for r in tokens.orderBy("doc_id").collect()] == list(words)
+    (part,) = text_slices(pa.array(words))
+    assert len(set(words_of(part).code.tolist())) == 2
+
+
+def test_a_language_never_depends_on_the_next_text(spark):
+    model = languages.LanguageModel(("a", "b"), np.random.default_rng(4).normal(size=(1 << languages.GRAM_BITS, 2)).astype(np.float32))
+    texts = ["the", "a", "", None, "longer text here", "é"]
+
+    def found(order):
+        docs = spark.createDataFrame([(i, texts[i]) for i in order], "doc_id long, text string").coalesce(1)
+        return {r.doc_id: r.languages for r in languages.identify_languages(docs, model).collect()}
+
+    assert found(range(6)) == found([5, 4, 3, 2, 1, 0]) == {k: v for i in range(6) for k, v in found([i]).items()}
+
+
 def test_languages_on_held_out_documents(spark, data_root, odd):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     held_out = F.col("doc_id") % 3 == 0
