@@ -17,6 +17,7 @@ from chatlens.operators import (
     activity,
     agents,
     backlog,
+    clients,
     comments,
     csat,
     estimates,
@@ -372,6 +373,14 @@ def daily_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return trends.daily_volume_anomalies(load_chats(spark, folder))
 
 
+def client_peer_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    return clients.client_peer_benchmark(load_chats(spark, folder), read_table(spark, folder, "accounts"))
+
+
+def monthly_client_digest(spark: SparkSession, folder: str, month: int = DEFAULT_REPORT_MONTH) -> DataFrame:
+    return clients.monthly_client_digest(load_chats(spark, folder), read_table(spark, folder, "accounts"), month)
+
+
 def industry_monthly_volume(spark: SparkSession, folder: str) -> DataFrame:
     return trends.industry_monthly_volume(load_chats(spark, folder), read_table(spark, folder, "accounts"))
 

@@ -6,6 +6,7 @@ import os
 import pytest
 
 from chatlens.operators import analytics_sql as A
+from chatlens.operators import clients_sql as C
 from chatlens.operators import quality_sql as Q
 from chatlens.operators import reports_sql as R
 from chatlens.operators import value_tables_sql as V
@@ -52,6 +53,8 @@ CASES = {
     "csat_by_recipe": A.CSAT_BY_RECIPE_SQL,
     "csat_by_channel_device": A.CSAT_BY_CHANNEL_DEVICE_SQL,
     "os_version_mix": A.OS_VERSION_MIX_SQL,
+    "client_peer_benchmark": C.CLIENT_PEER_BENCHMARK_SQL,
+    "monthly_client_digest": C.MONTHLY_CLIENT_DIGEST_SQL,
     "unresolved_chat_backlog": A.UNRESOLVED_CHAT_BACKLOG_SQL,
 }
 
