@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from chatlens.config import DEFAULT, ReportConfig
+from chatlens.operators.meanings import comment_meanings
 from chatlens.operators.reports import bot_closure_reasons
 
 WORD = r"[\p{L}\p{Nd}]+"
@@ -144,9 +145,13 @@ def closing_comment_near_duplicates(
     rows_per_band: int = 4,
     seed: int = 11,
     config: ReportConfig = DEFAULT,
+    meanings: DataFrame | None = None,
 ) -> DataFrame:
     """Cluster each client's closing comments that say nearly the same thing.
 
+    With ``meanings`` of phrases (see ``operators.meanings``), comments that name the same things
+    in other words, scripts or languages share a cluster too.
+
     Comments are folded (NFKC, case, spacing), stripped of accents and punctuation,
     cut into character ``n``-grams and MinHashed. ``tables`` hash values are grouped
     into bands of ``rows_per_band``; two comments sharing any band are likely to have
@@ -184,7 +189,11 @@ def closing_comment_near_duplicates(
             lambda b: F.concat_ws(":", b.cast("string"),
                                   F.array_join(F.slice("h", b * rows_per_band + 1, rows_per_band).cast("array<string>"), ",")),
         )).alias("band"),
-    ).distinct().checkpoint()
+    ).distinct()
+    if meanings is not None:
+        meant = comment_meanings(hashed, meanings).select("closing_comment", F.concat(F.lit("meaning:"), F.col("meaning")).alias("band"))
+        bands = bands.unionByName(hashed.select("client_id", "closing_comment").join(meant, "closing_comment"))
+    bands = bands.checkpoint()
 
     labels = hashed.select("client_id", "closing_comment", F.col("closing_comment").alias("label")).checkpoint()
     while True:

@@ -23,6 +23,7 @@ from chatlens.operators import (
     estimates,
     flows,
     loads,
+    meanings,
     models,
     quality,
     reports,
@@ -456,5 +457,7 @@ def agent_response_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def closing_comment_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Clusters of comments alike in spelling, or in meaning as learned from judged translations."""
     checkpoint_root(spark)
-    return comments.closing_comment_near_duplicates(load_chats(spark, folder))
+    learned = meanings.phrase_meanings(read_table(spark, folder, "comment_translations"))
+    return comments.closing_comment_near_duplicates(load_chats(spark, folder), meanings=learned)
