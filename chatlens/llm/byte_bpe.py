@@ -16,7 +16,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -141,10 +141,14 @@ class ByteBpe:
     def __init__(self, serialized: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(serialized)
-        byte_of = {c: b for b, c in enumerate(byte_characters())}
-        self.table = TokenTable({i: bytes(byte_of[c] for c in t) for t, i in self._tokenizer.get_vocab(False).items()})
         self._forget()
 
+    @cached_property
+    def table(self) -> TokenTable:
+        """Only decoding and offsets need the tokens' bytes."""
+        byte_of = {c: b for b, c in enumerate(byte_characters())}
+        return TokenTable({i: bytes(byte_of[c] for c in t) for t, i in self._tokenizer.get_vocab(False).items()})
+
     def _forget(self) -> None:
         self._codes = np.zeros(0, dtype=np.uint64)
         self._first = self._count = np.zeros(0, dtype=np.int64)

@@ -33,6 +33,8 @@ _COUNTER_SHIFT = np.uint64(42)
 _WIDE_CLASS = 14
 _SALTS = 64
 _PLACES = 1 << 31
+#: First tokens that one task sorts, about.
+TASK_POSTINGS = 1 << 19
 #: A set of this many n-grams is tried with a hub for each list they share.
 _LISTS_PER_HUB = 40
 #: Ids sent to every executor at most when texts are fetched; larger sets of ids are shuffled.
@@ -152,12 +154,15 @@ def _postings(docs: DataFrame, words: int, threshold: float, sent) -> DataFrame:
     return docs.mapInArrow(prefixes, "token long, code long, spot long")
 
 
-def _shared_postings(postings: DataFrame) -> DataFrame:
-    """Postings whose token another set has too, once per set. Very long lists are spread and kept whole."""
+def _shared_postings(postings: DataFrame, tasks: int) -> DataFrame:
+    """Postings whose token another set has too, once per set. Very long lists are spread and kept whole.
+
+    They are dealt to a number of tasks that follows theirs, so that each sorts a few of them at a time.
+    """
     wide, spot = F.col("spot") < 0, F.abs("spot") - 1
     by_code = Window.partitionBy("token", "salt").orderBy("code")
     return (
-        postings.withColumn("salt", F.when(wide, F.pmod("code", F.lit(_SALTS))).otherwise(0))
+        postings.withColumn("salt", F.when(wide, F.pmod("code", F.lit(_SALTS))).otherwise(0)).repartition(tasks, "token", "salt")
         .withColumn("before", F.first("code").over(by_code.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("after", F.lead("code").over(by_code))
         .filter((F.col("after").isNull() | (F.col("after") != F.col("code"))) & (wide | (F.col("before") != F.col("code")) | F.col("after").isNotNull()))
@@ -256,8 +261,10 @@ def similar_text_groups(
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     profiles = _profiles(docs, words).persist()
     sent = docs.sparkSession.sparkContext.broadcast(_frequency_classes(docs, words))
+    tokens, rows = profiles.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
+    tasks = int(((1 - threshold) * tokens + rows) // TASK_POSTINGS) + 1
     # The largest table by far: on disk it leaves the executors' memory to the joins over it.
-    shared = _shared_postings(_postings(docs, words, threshold, sent)).persist(StorageLevel.DISK_ONLY)
+    shared = _shared_postings(_postings(docs, words, threshold, sent), tasks).persist(StorageLevel.DISK_ONLY)
     verified = lambda pairs: _verified(pairs, docs, profiles, words, threshold, orders, sent)
     links = verified(_hub_pairs(shared, threshold))
     links = links.unionByName(verified(_open_pairs(shared, connected_components(links), threshold)))
