@@ -1,15 +1,21 @@
-"""Remove passages that already occur in an earlier document, by comparing identifiers of byte strings.
-
-Equal identifiers mean equal strings. Two measures keep this far below one entry for each byte:
-
-* In each string the least q-gram hash is its anchor. Neighbouring strings with the same
-  anchor form one segment, and the anchor's q-gram is the first bucket of the segment.
-  Segments with equal bytes are settled at once: all but the earliest document's repeat.
-* Only buckets that hold different segments are looked at by single strings, in one pass: the
-  hashes of a string's two halves together give its identifier.
-
-Entries travel in packed arrays, many to a row. Before they leave a task, equal entries are
-reduced to the earliest document, so a passage that every document has stays small.
+"""Remove passages that already occur in an earlier document, by refining buckets of equal byte strings.
+
+A bucket's identifier stands for its bytes, so equal identifiers mean equal strings. The first
+buckets hold equal q-grams. Each refinement tells a place's bucket apart by the bucket at a
+later offset, and the next one reuses the identifiers that came out, until they cover whole
+strings (20, 35 and 50 bytes for strings of 50). Three measures keep what is sent far below
+one entry for each byte:
+
+* In each string the q-gram with the least identifier is its anchor. Neighbouring strings with
+  the same anchor form one segment, and segments with equal bytes are settled at once: all but
+  the earliest document's repeat.
+* Every string of a segment holds the refined bucket that ends with its anchor or the one that
+  begins with it. Strings are refined to their full length only where such a bucket holds
+  different segments.
+* Before entries leave a task, equal ones are reduced to the earliest document, so a passage
+  that every document has stays small.
+
+Entries travel in packed arrays, many to a row.
 """
 
 from __future__ import annotations
@@ -26,7 +32,6 @@ from pyspark.sql import functions as F
 
 from chatlens.llm.words import RollingHash, TextSlice, byte_codes, limit_batches, mix, text_slices
 
-GRAM = 20
 #: Bytes of text for each group of documents and for each group of buckets.
 HOME_BYTES, PART_BYTES = 8 << 20, 16 << 20
 #: Slices of text whose entries are reduced and sent together.
@@ -34,21 +39,45 @@ SLICES_SENT = 32
 _PLACE_BITS = np.uint64(36)
 _PLACE = (np.uint64(1) << _PLACE_BITS) - np.uint64(1)
 _LAST_ID = np.iinfo(np.int64).max
-#: What is known of an entry: the segment repeats, the segment's bucket needs refining, the string repeats.
-REPEATED, OPEN, STRING_REPEATED = range(3)
-_ENTRIES = "known boolean, target int, kind byte, ids binary, codes binary, buckets binary"
+#: What is known of an entry: the segment repeats, its strings up to or from the anchor need refining, the string repeats.
+REPEATED, OPEN_BEFORE, OPEN_AFTER, STRING_REPEATED = range(4)
+_ENTRIES = "known boolean, target int, kind byte, ids binary, codes binary, sides binary"
+#: Bytes that are sent of a refined bucket. Buckets that look alike by chance only cause more refining.
+_SIDE_BYTES = 3
+
+
+class Steps(NamedTuple):
+    """Bytes of the first buckets' strings, and the later offsets that refine them in turn."""
+
+    gram: int
+    first: int
+    second: int
 
 
 class Segments(NamedTuple):
-    """First and last string start of each segment, its row, its bucket (from its anchor's hash) and its own identifier."""
+    """First and last string start, anchor, row, the anchor's bucket, the refined buckets on both sides of it, and the segment's identifier."""
 
     first: np.ndarray
     last: np.ndarray
+    anchor: np.ndarray
     row: np.ndarray
     bucket: np.ndarray
+    sides: np.ndarray
     code: np.ndarray
 
 
+def steps_to(length: int) -> Steps:
+    """Two refinements that lead to strings of ``length`` bytes without leaving a gap."""
+    gram = max(1, length * 2 // 5)
+    first = (length - gram) // 2
+    return Steps(gram, first, length - gram - first)
+
+
+def refined(buckets: np.ndarray, offset: int) -> np.ndarray:
+    """Each place's bucket, told apart by the bucket ``offset`` places later."""
+    return mix(buckets[: len(buckets) - offset] * np.uint64(3) + mix(buckets[offset:]))
+
+
 def _pack_ids(ids: np.ndarray) -> bytes:
     """Differences between neighbours, byte by byte in planes, which compress well."""
     return np.diff(ids, prepend=0).view(np.uint8).reshape(-1, 8).T.tobytes()
@@ -67,52 +96,63 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def segments_of(part: TextSlice, length: int, rolling: RollingHash) -> Segments:
-    """Cut the strings of ``length`` bytes of every row into segments with a common anchor."""
-    size, gram = len(part.data), min(GRAM, length)
+def segments_of(part: TextSlice, length: int) -> tuple[Segments, np.ndarray]:
+    """Cut the strings of ``length`` bytes of every row into segments with a common anchor; also each string's identifier."""
+    steps, size = steps_to(length), len(part.data)
     none = np.zeros(0, np.int64)
-    nothing = Segments(none, none, none, none.astype(np.uint32), none.astype(np.uint64))
+    nothing = Segments(none, none, none, none, none.astype(np.uint64), np.zeros((0, 2, _SIDE_BYTES), np.uint8), none.astype(np.uint64))
     if size < length:
-        return nothing
-    at = np.arange(size - gram + 1)
-    grams = rolling.of(at, at + gram)
-    anchor = _sliding_minimum((grams & ~_PLACE) | at.astype(np.uint64), length - gram + 1) & _PLACE
+        return nothing, nothing.code
+    at = np.arange(size - steps.gram + 1)
+    grams = RollingHash(byte_codes(part.data)).of(at, at + steps.gram)
+    pairs = refined(grams, steps.first)
+    strings = refined(pairs, steps.second)
+    anchors = _sliding_minimum((grams & ~_PLACE) | at.astype(np.uint64), length - steps.gram + 1) & _PLACE
     row_size = np.diff(part.bounds)
-    row = np.repeat(np.arange(len(row_size)), row_size)[: len(anchor)]
-    start = np.flatnonzero(at[: len(anchor)] + length <= part.bounds[1:][row])
+    row = np.repeat(np.arange(len(row_size)), row_size)[: len(anchors)]
+    start = np.flatnonzero(at[: len(anchors)] + length <= part.bounds[1:][row])
     if not len(start):
-        return nothing
+        return nothing, strings
     new = np.ones(len(start), dtype=bool)
-    new[1:] = (anchor[start[1:]] != anchor[start[:-1]]) | (row[start[1:]] != row[start[:-1]])
+    new[1:] = (anchors[start[1:]] != anchors[start[:-1]]) | (row[start[1:]] != row[start[:-1]])
     first = start[new]
     last = start[np.append(np.flatnonzero(new)[1:], len(start)) - 1]
-    bucket = (grams[anchor[first].astype(np.int64)] >> np.uint64(32)).astype(np.uint32)
-    return Segments(first, last, row[first], bucket, rolling.of(first, last + length))
+    anchor = anchors[first].astype(np.int64)
+    code = mix(strings[first] * np.uint64(3) + mix(strings[last] + (last - first).astype(np.uint64)))
+    # A side that no string of the segment holds gets the segment's own identifier, which is like no other.
+    before = np.where(first <= anchor - steps.first, pairs[np.maximum(anchor - steps.first, 0)], code)
+    after = np.where(last > anchor - steps.first, pairs[np.minimum(anchor, len(pairs) - 1)], code)
+    sides = np.stack([before, after], axis=1).view(np.uint8).reshape(-1, 2, 8)[:, :, :_SIDE_BYTES]
+    return Segments(first, last, anchor, row[first], grams[anchor], sides, code), strings
 
 
 def _home(ids: np.ndarray, homes: int) -> np.ndarray:
     return (mix(ids.view(np.uint64)) % np.uint64(homes)).astype(np.int32)
 
 
+def _part(codes: np.ndarray, parts: int) -> np.ndarray:
+    return (mix(codes) % np.uint64(parts)).astype(np.int32)
+
+
 def _rows(
-    known: bool, kind: int, target: np.ndarray, ids: np.ndarray, codes: np.ndarray, buckets: np.ndarray | None = None
+    known: bool, kind: int, target: np.ndarray, ids: np.ndarray, codes: np.ndarray, sides: np.ndarray | None = None
 ) -> Iterator[pa.RecordBatch]:
-    """One row for each target, with its entries packed; only segments that are yet to be settled need their buckets."""
+    """One row for each target, with its entries packed; only segments that are yet to be settled need their sides."""
     if not len(ids):
         return
     order = np.argsort(target, kind="stable")
     target, ids, codes = target[order], ids[order], codes[order]
-    buckets = np.zeros(0, np.uint32) if buckets is None else buckets[order]
+    sides = np.zeros(0, np.uint8) if sides is None else sides[order]
     cuts = np.flatnonzero(np.diff(target, prepend=-1))
     bounds = np.append(cuts, len(target))
-    packed = [(_pack_ids(ids[a:b]), codes[a:b].tobytes(), buckets[a:b].tobytes()) for a, b in zip(bounds, bounds[1:])]
+    packed = [(_pack_ids(ids[a:b]), codes[a:b].tobytes(), sides[a:b].tobytes()) for a, b in zip(bounds, bounds[1:])]
     size = len(cuts)
     yield pa.record_batch(
         [
             pa.array([known] * size), pa.array(target[cuts].astype(np.int32)), pa.array(np.full(size, kind, np.int8)),
             *(pa.array(column, pa.binary()) for column in zip(*packed)),
         ],
-        names=["known", "target", "kind", "ids", "codes", "buckets"],
+        names=["known", "target", "kind", "ids", "codes", "sides"],
     )
 
 
@@ -138,30 +178,19 @@ def _mine(ids: np.ndarray, codes: np.ndarray, own_ids: np.ndarray, own_codes: np
     return np.isin(pair(own_ids, own_codes), pair(ids, codes))
 
 
-def _string_starts(segments: Segments, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every string start of the chosen segments, and its row."""
-    first, size = segments.first[chosen], (segments.last - segments.first + 1)[chosen]
-    end = np.cumsum(size)
-    return np.arange(end[-1] if len(end) else 0) + np.repeat(first - end + size, size), np.repeat(segments.row[chosen], size)
-
-
-def _string_codes(rolling: RollingHash, start: np.ndarray, length: int) -> np.ndarray:
-    """One identifier for the pair of identifiers of each string's halves."""
-    middle = start + length // 2
-    return mix(rolling.of(start, middle) * np.uint64(3) + mix(rolling.of(middle, start + length)))
+def _told(known: pa.Table, kind: int) -> tuple[np.ndarray, np.ndarray]:
+    return _unpacked(known.filter(pa.compute.equal(known.column("kind"), kind)))
 
 
-def _send(
-    ids: np.ndarray, codes: np.ndarray, parts: int, homes: int, kind: int, buckets: np.ndarray | None = None
-) -> Iterator[pa.RecordBatch]:
-    """Entries for their buckets' parts, or their codes' without buckets; those that an earlier document of this task has are known already."""
-    order, new, repeated = _first_owners(ids, codes)
-    late = order[repeated]
-    yield from _rows(True, kind, _home(ids[late], homes), ids[late], codes[late])
-    first = np.sort(order[new])
-    dealt_by = codes[first] >> np.uint64(32) if buckets is None else buckets[first].astype(np.uint64)
-    part = (mix(dealt_by) % np.uint64(parts)).astype(np.int32)
-    yield from _rows(False, kind, part, ids[first], codes[first], None if buckets is None else buckets[first])
+def _open_strings(segments: Segments, before: np.ndarray, after: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and rows of the strings that hold the refined bucket before or after the anchor, of the segments marked for each."""
+    edge = segments.anchor - steps_to(length).first
+    first = np.concatenate([segments.first[before], np.maximum(segments.first, edge + 1)[after]])
+    last = np.concatenate([np.minimum(segments.last, edge)[before], segments.last[after]])
+    size = np.maximum(last - first + 1, 0)
+    end = np.cumsum(size)
+    row = np.concatenate([segments.row[before], segments.row[after]])
+    return np.arange(end[-1] if len(end) else 0) + np.repeat(first - end + size, size), np.repeat(row, size)
 
 
 def _remains(part: TextSlice, covered: np.ndarray) -> list[tuple[int, int, int, bytes]]:
@@ -199,15 +228,18 @@ def remove_repeated_passages(
 
     def claim_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def sent() -> Iterator[pa.RecordBatch]:
-            ids, codes, buckets = map(np.concatenate, zip(*found))
-            return _send(ids, codes, parts, homes, REPEATED, buckets)
+            ids, codes, buckets, sides = map(np.concatenate, zip(*found))
+            order, new, repeated = _first_owners(ids, codes)
+            late, first = order[repeated], np.sort(order[new])
+            yield from _rows(True, REPEATED, _home(ids[late], homes), ids[late], codes[late])
+            yield from _rows(False, REPEATED, _part(buckets[first], parts), ids[first], codes[first], sides[first])
 
         found = []
         for batch in batches:
             ids = batch.column("id").to_numpy()
             for part in text_slices(batch.column("text")):
-                segments = segments_of(part, length, RollingHash(byte_codes(part.data)))
-                found.append((ids[part.first : part.last][segments.row], segments.code, segments.bucket))
+                segments, _ = segments_of(part, length)
+                found.append((ids[part.first : part.last][segments.row], segments.code, segments.bucket, segments.sides))
                 if len(found) == SLICES_SENT:
                     yield from sent()
                     found.clear()
@@ -216,16 +248,15 @@ def remove_repeated_passages(
 
     def settle_segments(table: pa.Table) -> pa.Table:
         ids, codes = _unpacked(table)
-        buckets = np.concatenate([np.zeros(0, np.uint32), *(np.frombuffer(b, np.uint32) for b in table.column("buckets").to_pylist())])
         order, new, repeated = _first_owners(ids, codes)
-        different = order[new]
-        _, bucket, kinds = np.unique(buckets[different], return_inverse=True, return_counts=True)
-        open_ = different[kinds[bucket] > 1]
-        late = order[repeated]
-        return pa.Table.from_batches(
-            [*_rows(True, REPEATED, _home(ids[late], homes), ids[late], codes[late]), *_rows(True, OPEN, _home(ids[open_], homes), ids[open_], codes[open_])],
-            schema=_schema(),
-        )
+        late, different = order[repeated], order[new]
+        found = [*_rows(True, REPEATED, _home(ids[late], homes), ids[late], codes[late])]
+        sides = np.frombuffer(b"".join(table.column("sides").to_pylist()), np.uint8).reshape(-1, 2, _SIDE_BYTES)[different]
+        for side, kind in enumerate((OPEN_BEFORE, OPEN_AFTER)):
+            _, bucket, kinds = np.unique(sides[:, side] @ (1 << 8 * np.arange(_SIDE_BYTES)), return_inverse=True, return_counts=True)
+            open_ = different[kinds[bucket] > 1]
+            found += _rows(True, kind, _home(ids[open_], homes), ids[open_], codes[open_])
+        return pa.Table.from_batches(found, schema=_schema())
 
     def settle_strings(table: pa.Table) -> pa.Table:
         ids, codes = _unpacked(table)
@@ -233,40 +264,44 @@ def remove_repeated_passages(
         late = order[repeated]
         return pa.Table.from_batches(_rows(True, STRING_REPEATED, _home(ids[late], homes), ids[late], codes[late]), schema=_schema())
 
-    def told(known: pa.Table, kind: int) -> tuple[np.ndarray, np.ndarray]:
-        return _unpacked(known.filter(pa.compute.equal(known.column("kind"), kind)))
-
-    def claim_strings(texts: pa.Table, known: pa.Table) -> pa.Table:
-        ids, undecided = texts.column("id").to_numpy(), told(known, OPEN)
-        found = []
+    def undecided(texts: pa.Table, known: pa.Table) -> Iterator[tuple[TextSlice, np.ndarray, Segments, np.ndarray, np.ndarray, np.ndarray]]:
+        """Each slice with its rows' ids, its segments, and start, owner and identifier of its strings that need comparing."""
+        ids, before, after = texts.column("id").to_numpy(), _told(known, OPEN_BEFORE), _told(known, OPEN_AFTER)
         for part in text_slices(texts.column("text")):
-            rolling = RollingHash(byte_codes(part.data))
-            segments = segments_of(part, length, rolling)
+            segments, strings = segments_of(part, length)
             own = ids[part.first : part.last]
-            start, row = _string_starts(segments, _mine(*undecided, own[segments.row], segments.code))
-            found.append((own[row], _string_codes(rolling, start, length)))
-        owner, codes = map(np.concatenate, zip(*found)) if found else (np.zeros(0, np.int64), np.zeros(0, np.uint64))
-        return pa.Table.from_batches(_send(owner, codes, parts, homes, STRING_REPEATED), schema=_schema())
+            marked = (_mine(*flags, own[segments.row], segments.code) for flags in (before, after))
+            start, row = _open_strings(segments, *marked, length)
+            yield part, own, segments, start, own[row], strings[start]
+
+    def claim_strings(texts: pa.Table, known: pa.Table) -> pa.Table:
+        found = [(owner, codes) for *_, owner, codes in undecided(texts, known)]
+        ids, codes = map(np.concatenate, zip(*found)) if found else (np.zeros(0, np.int64), np.zeros(0, np.uint64))
+        order, new, _ = _first_owners(ids, codes)
+        first = np.sort(order[new])
+        return pa.Table.from_batches(_rows(False, STRING_REPEATED, _part(codes[first], parts), ids[first], codes[first]), schema=_schema())
 
     def cut(texts: pa.Table, known: pa.Table) -> pa.Table:
-        ids, rows = texts.column("id").to_numpy(), []
-        repeated, undecided, strings = (told(known, kind) for kind in (REPEATED, OPEN, STRING_REPEATED))
-        for part in text_slices(texts.column("text")):
-            rolling = RollingHash(byte_codes(part.data))
-            segments = segments_of(part, length, rolling)
-            own = ids[part.first : part.last]
+        rows, slices = [], list(undecided(texts, known))
+        repeated, strings = _told(known, REPEATED), _told(known, STRING_REPEATED)
+        owner = np.concatenate([np.zeros(0, np.int64), *(s[4] for s in slices)])
+        codes = np.concatenate([np.zeros(0, np.uint64), *(s[5] for s in slices)])
+        late = _mine(*strings, owner, codes)
+        order, _, after_own = _first_owners(owner, codes)
+        late[order[after_own]] = True
+        done = 0
+        for part, own, segments, start, _, _ in slices:
             change = np.zeros(len(part.data) + 1, dtype=np.int32)
             whole = _mine(*repeated, own[segments.row], segments.code)
             np.add.at(change, segments.first[whole], 1)
             np.add.at(change, segments.last[whole] + length, -1)
-            start, row = _string_starts(segments, _mine(*undecided, own[segments.row], segments.code) & ~whole)
-            start = start[_mine(*strings, own[row], _string_codes(rolling, start, length))]
+            start, done = start[late[done : done + len(start)]], done + len(start)
             np.add.at(change, start, 1)
             np.add.at(change, start + length, -1)
             rows += _remains(part, np.cumsum(change[:-1]) > 0)
         columns = list(zip(*rows)) or [[]] * 4
         digests = [hashlib.sha256(kept).hexdigest() for kept in columns[3]]
-        arrays = [pa.array(ids), *(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(digests, pa.string())]
+        arrays = [texts.column("id"), *(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(digests, pa.string())]
         names = ["id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
         return pa.table([*arrays, pa.array(columns[3], pa.binary())] if keep_bytes else arrays, names=names + ["kept"] * keep_bytes)
 
@@ -274,12 +309,10 @@ def remove_repeated_passages(
     claims = _kept(docs.mapInArrow(claim_segments, _ENTRIES))
     # Kept apart from the union, as a union of a kept union is computed anew.
     settled = _kept(claims.filter("not known").groupBy("target").applyInArrow(settle_segments, _ENTRIES))
-    known = claims.filter("known").unionByName(settled)
+    # Both steps over whole texts belong to one query, so that Spark shuffles the texts once.
     both = lambda flags: texts.groupBy("target").cogroup(flags.groupBy("target"))
-    strings = _kept(both(known.filter(F.col("kind") == OPEN)).applyInArrow(claim_strings, _ENTRIES))
-    known = known.unionByName(strings.filter("known")).unionByName(
-        strings.filter("not known").groupBy("target").applyInArrow(settle_strings, _ENTRIES)
-    )
+    strings = both(settled.filter(F.col("kind") != REPEATED)).applyInArrow(claim_strings, _ENTRIES)
+    known = claims.filter("known").unionByName(settled).unionByName(strings.groupBy("target").applyInArrow(settle_strings, _ENTRIES))
     result = "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept binary" * keep_bytes
     found = both(known).applyInArrow(cut, result)
     return found.withColumn("id", F.when(F.col("id") != _LAST_ID, F.col("id"))).withColumnRenamed("id", id_column)
@@ -293,4 +326,4 @@ def _kept(entries: DataFrame) -> DataFrame:
 
 
 def _schema() -> pa.Schema:
-    return pa.schema([("known", pa.bool_()), ("target", pa.int32()), ("kind", pa.int8()), ("ids", pa.binary()), ("codes", pa.binary()), ("buckets", pa.binary())])
+    return pa.schema([("known", pa.bool_()), ("target", pa.int32()), ("kind", pa.int8()), ("ids", pa.binary()), ("codes", pa.binary()), ("sides", pa.binary())])

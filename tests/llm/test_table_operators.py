@@ -5,13 +5,14 @@ import os
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 import corpus_pipeline
 from chatlens.llm.groups import connected_components
 from chatlens.llm.nearest import nearest_neighbours
 from chatlens.llm.repeated_passages import remove_repeated_passages, segments_of
 from chatlens.llm.similar_texts import drop_similar_texts, similar_text_groups
-from chatlens.llm.words import RollingHash, byte_codes, text_slices
+from chatlens.llm.words import text_slices
 
 
 def _variants(rng, groups=12, each=9, words=60):
@@ -102,7 +103,7 @@ def test_segments_of_one_bucket_differ_in_all_bits_of_their_identifier():
     rng = np.random.default_rng(8)
     filler = lambda: "".join(rng.choice(list("abcdefgh"), size=30))
     (part,) = text_slices(pa.array([f"{filler()}one frequent phrase that everybody writes{filler()}" for _ in range(2000)]))
-    segments = segments_of(part, 50, RollingHash(byte_codes(part.data)))
+    segments, _ = segments_of(part, 50)
     buckets, size = np.unique(segments.bucket, return_counts=True)
     codes = segments.code[segments.bucket == buckets[size.argmax()]]
     assert len(codes) > 100
@@ -110,6 +111,25 @@ def test_segments_of_one_bucket_differ_in_all_bits_of_their_identifier():
         assert len(np.unique(codes >> np.uint64(shift) & np.uint64(0xFFFFFFFF))) > 0.99 * len(np.unique(codes)) > 100
 
 
+@pytest.mark.parametrize("length", [2, 3, 7, 50, 120])
+def test_refined_buckets_are_equal_for_equal_strings_only(length):
+    rng = np.random.default_rng(length)
+    (part,) = text_slices(pa.array(["".join(rng.choice(["ab", "b", "abba" * 20], size=400)), "ab" * 400, ""]))
+    _, codes = segments_of(part, length)
+    strings = [part.data[k : k + length].tobytes() for k in range(len(part.data) - length + 1)]
+    assert len(codes) == len(strings)
+    assert len(set(zip(strings, codes.tolist()))) == len(set(strings)) == len(set(codes.tolist()))
+
+
+@pytest.mark.parametrize("length", [2, 3, 5, 50])
+def test_copies_are_cut_at_any_length(spark, length):
+    rng = np.random.default_rng(9)
+    passage = "".join(rng.choice(list("abcdefghij"), size=length))
+    docs = spark.createDataFrame([(1, f"0{passage}1"), (2, f"2{passage}3{passage}"), (3, passage[1:])], "doc_id long, text string")
+    found = {r.doc_id: bytes(r.kept).decode() for r in remove_repeated_passages(docs, length=length).collect()}
+    assert found == {1: f"0{passage}1", 2: "23", 3: passage[1:]}
+
+
 def test_neighbours_reach_the_asked_recall_and_break_ties(spark):
     rng = np.random.default_rng(6)
     vectors = rng.normal(size=(3000, 24)).round(3)
