@@ -9,9 +9,11 @@ one task and no sort is needed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chatlens.config import EXPORT_FIELDS
+
 KEY = ("client_id", "room_code")
 VERSION_COLUMNS = (
     "file_name",
@@ -51,3 +53,23 @@ def merge_versions(current: DataFrame, incoming: DataFrame, columns=VERSION_COLU
         F.sum("versions").alias("versions"),
     )
     return merged.select(*KEY, *[F.col(f"row.{c}").alias(c) for c in columns], F.col("versions").cast("bigint"))
+
+
+def chat_change_log(raw: DataFrame) -> DataFrame:
+    """One row per chat, later export and field whose value differs from the export just before.
+
+    Rows of one export time count as one version: the greatest file name's, and of differing
+    values the greatest. Repeats are reduced before the shuffle, so a chat's versions are few when
+    they are put in order. Values are compared as they are; a null equals only a null.
+    """
+    fields = [f for f in EXPORT_FIELDS if f != "room_code" and f in raw.columns]
+    known = [F.max(F.struct("file_name", f))[f].alias(f) for f in fields]
+    exported = F.col("exported_at").cast("timestamp_ntz").alias("exported_at")
+    exports = raw.filter("room_code is not null").select(*KEY, exported, "file_name", *fields).groupBy(*KEY, "exported_at").agg(*known)
+    before = F.lag(F.struct(*fields)).over(Window.partitionBy(*KEY).orderBy("exported_at"))
+    change = lambda f: F.when(
+        ~F.col(f).eqNullSafe(F.col("before")[f]),
+        F.struct(F.lit(f).alias("field"), F.col("before")[f].alias("old_value"), F.col(f).alias("new_value")),
+    )
+    changes = F.array_compact(F.array(*map(change, fields)))
+    return exports.withColumn("before", before).filter("before is not null").select(*KEY, "exported_at", F.inline(changes))

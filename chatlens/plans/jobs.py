@@ -8,6 +8,8 @@ leave the action to the caller, except where a job's purpose is to write output.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from chatlens.operators import (
     clients,
     comments,
     csat,
+    drivers,
     estimates,
     flows,
     loads,
@@ -28,6 +31,7 @@ from chatlens.operators import (
     quality,
     reports,
     requests,
+    sharing,
     sketches,
     trends,
     value_tables,
@@ -285,6 +289,22 @@ def report_restatements(spark: SparkSession, folder: str) -> DataFrame:
     return quality.report_restatements(load_chats(spark, folder))
 
 
+def chat_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    return versions.chat_change_log(spread(spark, read_table(spark, folder, "chat_exports")))
+
+
+def pseudonymous_chat_copy(spark: SparkSession, folder: str, secret: str | None = None, output: str | None = None) -> DataFrame:
+    """Write a copy of the exports that can be shared, and read it back.
+
+    The same ``secret`` gives the same pseudonyms in every run. Without one, a new secret is made and
+    forgotten, so nobody can link the copy to its originals or to other copies.
+    """
+    path = output or fresh_dir(spark, "shared-exports")
+    exports = spread(spark, read_table(spark, folder, "chat_exports"))
+    sharing.pseudonymous_copy(exports, secret or secrets.token_hex(32)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def latest_chat_versions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the current-version chat table (replacing any earlier one) and return it."""
     path = output or fresh_dir(spark, "current-chats")
@@ -370,6 +390,10 @@ def monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
     return trends.monthly_trend(load_chats(spark, folder))
 
 
+def monthly_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    return drivers.monthly_change_drivers(load_chats(spark, folder))
+
+
 def daily_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return trends.daily_volume_anomalies(load_chats(spark, folder))
 

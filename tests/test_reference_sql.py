@@ -6,6 +6,7 @@ import os
 import pytest
 
 from chatlens.operators import analytics_sql as A
+from chatlens.operators import changes_sql as H
 from chatlens.operators import clients_sql as C
 from chatlens.operators import quality_sql as Q
 from chatlens.operators import reports_sql as R
@@ -55,6 +56,8 @@ CASES = {
     "os_version_mix": A.OS_VERSION_MIX_SQL,
     "client_peer_benchmark": C.CLIENT_PEER_BENCHMARK_SQL,
     "monthly_client_digest": C.MONTHLY_CLIENT_DIGEST_SQL,
+    "chat_change_log": H.CHAT_CHANGE_LOG_SQL,
+    "monthly_change_drivers": H.MONTHLY_CHANGE_DRIVERS_SQL,
     "unresolved_chat_backlog": A.UNRESOLVED_CHAT_BACKLOG_SQL,
 }
 
