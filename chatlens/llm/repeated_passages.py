@@ -3,7 +3,7 @@
 A bucket's identifier stands for its bytes, so equal identifiers mean equal strings. The first
 buckets hold equal q-grams. Each refinement tells a place's bucket apart by the bucket at a
 later offset, and the next one reuses the identifiers that came out, until they cover whole
-strings (20, 35 and 50 bytes for strings of 50). Three measures keep what is sent far below
+strings (17, 33 and 50 bytes for strings of 50). Three measures keep what is sent far below
 one entry for each byte:
 
 * In each string the q-gram with the least identifier is its anchor. Neighbouring strings with
@@ -11,7 +11,8 @@ one entry for each byte:
   the earliest document's repeat.
 * Every string of a segment holds the refined bucket that ends with its anchor or the one that
   begins with it. Strings are refined to their full length only where such a bucket holds
-  different segments.
+  different segments; the bytes around the anchor travel for that, as they take less than an
+  identifier for each string.
 * Before entries leave a task, equal ones are reduced to the earliest document, so a passage
   that every document has stays small.
 
@@ -68,7 +69,7 @@ class Segments(NamedTuple):
 
 def steps_to(length: int) -> Steps:
     """Two refinements that lead to strings of ``length`` bytes without leaving a gap."""
-    gram = max(1, length * 2 // 5)
+    gram = -(-length // 3)
     first = (length - gram) // 2
     return Steps(gram, first, length - gram - first)
 
@@ -96,6 +97,15 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def identifiers(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every place, the first bucket, the refined one, and that of the whole string of ``length`` bytes."""
+    steps = steps_to(length)
+    at = np.arange(len(data) - steps.gram + 1)
+    grams = RollingHash(byte_codes(data)).of(at, at + steps.gram)
+    pairs = refined(grams, steps.first)
+    return grams, pairs, refined(pairs, steps.second)
+
+
 def segments_of(part: TextSlice, length: int) -> tuple[Segments, np.ndarray]:
     """Cut the strings of ``length`` bytes of every row into segments with a common anchor; also each string's identifier."""
     steps, size = steps_to(length), len(part.data)
@@ -103,10 +113,8 @@ def segments_of(part: TextSlice, length: int) -> tuple[Segments, np.ndarray]:
     nothing = Segments(none, none, none, none, none.astype(np.uint64), np.zeros((0, 2, _SIDE_BYTES), np.uint8), none.astype(np.uint64))
     if size < length:
         return nothing, nothing.code
-    at = np.arange(size - steps.gram + 1)
-    grams = RollingHash(byte_codes(part.data)).of(at, at + steps.gram)
-    pairs = refined(grams, steps.first)
-    strings = refined(pairs, steps.second)
+    grams, pairs, strings = identifiers(part.data, length)
+    at = np.arange(len(grams))
     anchors = _sliding_minimum((grams & ~_PLACE) | at.astype(np.uint64), length - steps.gram + 1) & _PLACE
     row_size = np.diff(part.bounds)
     row = np.repeat(np.arange(len(row_size)), row_size)[: len(anchors)]
@@ -137,7 +145,7 @@ def _part(codes: np.ndarray, parts: int) -> np.ndarray:
 def _rows(
     known: bool, kind: int, target: np.ndarray, ids: np.ndarray, codes: np.ndarray, sides: np.ndarray | None = None
 ) -> Iterator[pa.RecordBatch]:
-    """One row for each target, with its entries packed; only segments that are yet to be settled need their sides."""
+    """One row for each target, with its entries packed; entries that are yet to be settled bring their sides or the bytes around their anchor."""
     if not len(ids):
         return
     order = np.argsort(target, kind="stable")
@@ -182,15 +190,32 @@ def _told(known: pa.Table, kind: int) -> tuple[np.ndarray, np.ndarray]:
     return _unpacked(known.filter(pa.compute.equal(known.column("kind"), kind)))
 
 
-def _open_strings(segments: Segments, before: np.ndarray, after: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and rows of the strings that hold the refined bucket before or after the anchor, of the segments marked for each."""
-    edge = segments.anchor - steps_to(length).first
-    first = np.concatenate([segments.first[before], np.maximum(segments.first, edge + 1)[after]])
-    last = np.concatenate([np.minimum(segments.last, edge)[before], segments.last[after]])
-    size = np.maximum(last - first + 1, 0)
+class Ranges(NamedTuple):
+    """First and last start of strings that need comparing, with the row and bucket of their segment."""
+
+    first: np.ndarray
+    last: np.ndarray
+    row: np.ndarray
+    bucket: np.ndarray
+
+    def starts(self) -> tuple[np.ndarray, np.ndarray]:
+        """Every string start, and its row."""
+        return _places(self.first, self.last - self.first + 1), np.repeat(self.row, self.last - self.first + 1)
+
+
+def _places(first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """``size`` places from each first one on."""
     end = np.cumsum(size)
-    row = np.concatenate([segments.row[before], segments.row[after]])
-    return np.arange(end[-1] if len(end) else 0) + np.repeat(first - end + size, size), np.repeat(row, size)
+    return np.arange(end[-1] if len(end) else 0) + np.repeat(first - end + size, size)
+
+
+def _open_ranges(segments: Segments, before: np.ndarray, after: np.ndarray, length: int) -> Ranges:
+    """The strings that hold the refined bucket before or after the anchor, of the segments marked for each."""
+    edge = segments.anchor - steps_to(length).first
+    first = np.where(before, segments.first, np.maximum(segments.first, edge + 1))
+    last = np.where(after, segments.last, np.minimum(segments.last, edge))
+    some = (before | after) & (first <= last)
+    return Ranges(first[some], last[some], segments.row[some], segments.bucket[some])
 
 
 def _remains(part: TextSlice, covered: np.ndarray) -> list[tuple[int, int, int, bytes]]:
@@ -259,38 +284,50 @@ def remove_repeated_passages(
         return pa.Table.from_batches(found, schema=_schema())
 
     def settle_strings(table: pa.Table) -> pa.Table:
-        ids, codes = _unpacked(table)
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+        for owner, size, around in zip(*(table.column(name).to_pylist() for name in ("ids", "codes", "sides"))):
+            size = np.frombuffer(size, np.uint64).astype(np.int64)
+            start = _places(np.arange(len(size)) * width, size)
+            found.append((np.repeat(_unpack_ids(owner), size), identifiers(np.frombuffer(around, np.uint8), length)[2][start]))
+        ids, codes = map(np.concatenate, zip(*found))
         order, _, repeated = _first_owners(ids, codes)
         late = order[repeated]
+        # Of a group of documents, the earliest is told; the group finds the string's later copies itself.
+        _, told = np.unique(mix(codes[late]) + _home(ids[late], homes).astype(np.uint64), return_index=True)
+        late = np.sort(late[told])
         return pa.Table.from_batches(_rows(True, STRING_REPEATED, _home(ids[late], homes), ids[late], codes[late]), schema=_schema())
 
-    def undecided(texts: pa.Table, known: pa.Table) -> Iterator[tuple[TextSlice, np.ndarray, Segments, np.ndarray, np.ndarray, np.ndarray]]:
-        """Each slice with its rows' ids, its segments, and start, owner and identifier of its strings that need comparing."""
+    def undecided(texts: pa.Table, known: pa.Table) -> Iterator[tuple[TextSlice, np.ndarray, Segments, np.ndarray, Ranges]]:
+        """Each slice with its rows' ids, its segments, all strings' identifiers, and the strings that need comparing."""
         ids, before, after = texts.column("id").to_numpy(), _told(known, OPEN_BEFORE), _told(known, OPEN_AFTER)
         for part in text_slices(texts.column("text")):
             segments, strings = segments_of(part, length)
             own = ids[part.first : part.last]
             marked = (_mine(*flags, own[segments.row], segments.code) for flags in (before, after))
-            start, row = _open_strings(segments, *marked, length)
-            yield part, own, segments, start, own[row], strings[start]
+            yield part, own, segments, strings, _open_ranges(segments, *marked, length)
 
     def claim_strings(texts: pa.Table, known: pa.Table) -> pa.Table:
-        found = [(owner, codes) for *_, owner, codes in undecided(texts, known)]
-        ids, codes = map(np.concatenate, zip(*found)) if found else (np.zeros(0, np.int64), np.zeros(0, np.uint64))
-        order, new, _ = _first_owners(ids, codes)
-        first = np.sort(order[new])
-        return pa.Table.from_batches(_rows(False, STRING_REPEATED, _part(codes[first], parts), ids[first], codes[first]), schema=_schema())
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros((0, width), np.uint8))]
+        for part, own, _, _, ranges in undecided(texts, known):
+            if len(ranges.row):
+                size, step = ranges.last - ranges.first + 1, np.arange(width)
+                around = part.data[np.minimum(ranges.first[:, None] + step, len(part.data) - 1)]
+                around[step >= (size + length - 1)[:, None]] = 0
+                found.append((own[ranges.row], size.astype(np.uint64), ranges.bucket, around))
+        ids, sizes, buckets, around = map(np.concatenate, zip(*found))
+        return pa.Table.from_batches(_rows(False, STRING_REPEATED, _part(buckets, parts), ids, sizes, around), schema=_schema())
 
     def cut(texts: pa.Table, known: pa.Table) -> pa.Table:
         rows, slices = [], list(undecided(texts, known))
         repeated, strings = _told(known, REPEATED), _told(known, STRING_REPEATED)
-        owner = np.concatenate([np.zeros(0, np.int64), *(s[4] for s in slices)])
-        codes = np.concatenate([np.zeros(0, np.uint64), *(s[5] for s in slices)])
+        compared = [ranges.starts() for *_, ranges in slices]
+        owner = np.concatenate([np.zeros(0, np.int64), *(own[row] for (_, own, *_), (_, row) in zip(slices, compared))])
+        codes = np.concatenate([np.zeros(0, np.uint64), *(codes[start] for (_, _, _, codes, _), (start, _) in zip(slices, compared))])
         late = _mine(*strings, owner, codes)
         order, _, after_own = _first_owners(owner, codes)
         late[order[after_own]] = True
         done = 0
-        for part, own, segments, start, _, _ in slices:
+        for (part, own, segments, *_), (start, _) in zip(slices, compared):
             change = np.zeros(len(part.data) + 1, dtype=np.int32)
             whole = _mine(*repeated, own[segments.row], segments.code)
             np.add.at(change, segments.first[whole], 1)
@@ -305,6 +342,7 @@ def remove_repeated_passages(
         names = ["id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
         return pa.table([*arrays, pa.array(columns[3], pa.binary())] if keep_bytes else arrays, names=names + ["kept"] * keep_bytes)
 
+    width = 2 * length - steps_to(length).gram
     texts = docs.withColumn("target", home_of("id"))
     claims = _kept(docs.mapInArrow(claim_segments, _ENTRIES))
     # Kept apart from the union, as a union of a kept union is computed anew.
