@@ -36,7 +36,11 @@ RESTATEMENTS_SCHEMA = (
 
 def hourly_rows(raw: DataFrame, late_hours: int, config: ReportConfig = DEFAULT) -> DataFrame:
     """Resolved chats with the clock hour they ended in, its deadline, and whether they arrived after it."""
-    chats = typed_chats(raw).filter(
+    return _with_hours(typed_chats(raw), late_hours, config)
+
+
+def _with_hours(chats: DataFrame, late_hours: int, config: ReportConfig) -> DataFrame:
+    chats = chats.filter(
         (F.col("status") == config.resolved_status) & F.col("room_code").isNotNull() & F.col("ended_at").isNotNull()
     )
     e = F.col("ended_at")
@@ -79,14 +83,15 @@ def count_batch(batch: DataFrame, batch_id: int, work: str, late_hours: int = 72
     arrival time; each is still counted once.
     """
     spark = batch.sparkSession
-    batch = batch.persist()
+    # End times are parsed once, and only what counting needs is kept while the batch's tables are written.
+    batch = typed_chats(batch).select("client_id", "room_code", "status", "ended_at", "exported_at").persist()
     try:
         left = _table(spark, f"{work}/open/batch_id={(batch_id - 1) % 2}", OPEN_SCHEMA).filter(F.col("as_of") == batch_id - 1)
         reached = left.agg(F.max("progress")).first()[0]
         arrived = batch.agg(F.max("exported_at")).first()[0]
         progress = max((t for t in (reached, arrived) if t is not None), default=None)
         closed = lambda moment: F.coalesce(F.col("deadline") < wall_clock(moment), F.lit(False))
-        rows = hourly_rows(batch, late_hours, config).withColumn("late", F.coalesce("late", F.lit(True)) | closed(reached))
+        rows = _with_hours(batch, late_hours, config).withColumn("late", F.coalesce("late", F.lit(True)) | closed(reached))
         fresh = rows.filter(~F.col("late")).groupBy(*WINDOW, "deadline").agg(F.count(F.lit(1)).alias("chats"))
         counts = fresh.unionByName(left.filter("window_start is not null").select(*fresh.columns)).groupBy(*WINDOW, "deadline").agg(F.sum("chats").alias("chats"))
         write_batch(counts.filter(closed(progress)).select(*WINDOW, "chats"), f"{work}/published", batch_id)
