@@ -26,28 +26,32 @@ def six_month_window_summary(chats: DataFrame, months: int = 6, config: ReportCo
     """Per client and calendar month (first to last active month, gaps filled):
     chats in the month, chats and distinct users in it and the five months before.
 
-    Each distinct (client, user, month) is fanned out to the six windows it falls
-    in, so distinct users per window are one distinct aggregate, not a self-join."""
+    A user is counted from an active month until the windows holding it end, and an
+    earlier active month's windows are not counted again. So each active month adds the
+    user once and takes them away once, and running sums give the distinct users."""
     kept = _resolved_with_end(chats, config).select("client_id", "user_id", "room_code", _month_index("ended_at").alias("m"))
     month_chats = kept.groupBy("client_id", "m").agg(F.count("room_code").alias("month_chats"))
     span = month_chats.groupBy("client_id").agg(F.min("m").alias("lo"), F.max("m").alias("hi"))
     calendar = span.select("client_id", F.explode(F.sequence("lo", "hi")).alias("m"), "hi")
+    active = kept.filter(F.col("user_id").isNotNull()).select("client_id", "user_id", "m").distinct()
+    before = F.lag("m").over(Window.partitionBy("client_id", "user_id").orderBy("m"))
+    spans = active.select("client_id", F.greatest("m", before + months).alias("start"), (F.col("m") + months).alias("end"))
     users = (
-        kept.filter(F.col("user_id").isNotNull())
-        .select("client_id", "user_id", "m")
-        .distinct()
-        .select("client_id", "user_id", F.explode(F.sequence("m", F.col("m") + (months - 1))).alias("m"))
-        .groupBy("client_id", "m")
-        .agg(F.count_distinct("user_id").alias("window_users"))
+        spans.groupBy("client_id", "start", "end").agg(F.count(F.lit(1)).alias("n"))
+        .select("client_id", F.inline(F.array(
+            F.struct(F.col("start").alias("m"), F.col("n").alias("change")), F.struct(F.col("end").alias("m"), (-F.col("n")).alias("change")),
+        )))
+        .groupBy("client_id", "m").agg(F.sum("change").alias("change"))
     )
     base = calendar.join(month_chats, ["client_id", "m"], "left").join(users, ["client_id", "m"], "left")
     w = Window.partitionBy("client_id").orderBy("m").rangeBetween(-(months - 1), 0)
+    so_far = Window.partitionBy("client_id").orderBy("m").rangeBetween(Window.unboundedPreceding, 0)
     return base.select(
         "client_id",
         _index_to_date(F.col("m")).alias("month_start"),
         F.coalesce("month_chats", F.lit(0)).cast("bigint").alias("month_chats"),
         F.coalesce(F.sum("month_chats").over(w), F.lit(0)).cast("bigint").alias("window_chats"),
-        F.coalesce("window_users", F.lit(0)).cast("bigint").alias("window_users"),
+        F.coalesce(F.sum("change").over(so_far), F.lit(0)).cast("bigint").alias("window_users"),
     )
 
 
