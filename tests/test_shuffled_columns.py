@@ -1,8 +1,13 @@
-"""Distinct users of overlapping windows, found without moving more than is needed."""
+"""Distinct users of overlapping windows and repeated export rows, found without moving more than is needed."""
 
 import datetime as dt
 
 from chatlens.operators.trends import six_month_window_summary
+from chatlens.plans import jobs
+from chatlens.streaming.jobs import RAW_SCHEMA
+
+FIELDS = [f.split()[0] for f in RAW_SCHEMA.split(", ")]
+MOMENT = dt.datetime(2024, 3, 1, 9, 0, 0)
 
 
 def test_users_of_a_window_count_once_without_a_row_per_window(spark, capsys):
@@ -16,3 +21,19 @@ def test_users_of_a_window_count_once_without_a_row_per_window(spark, capsys):
     assert got == [sum(1 for u, months in active.items() if u and any(n - 5 <= m <= n for m in months)) for n in range(21)]
     found.explain()
     assert "sequence(m#" not in capsys.readouterr().out
+
+
+def test_repeated_rows_are_found_without_shuffling_whole_rows(spark, scratch_dir, capsys):
+    def row(**other):
+        values = {"client_id": "x", "file_name": "f", "exported_at": MOMENT, "room_code": "r", "room_status": "RESOLVED",
+                  "chat_end_time": "01-03-2024 08:00:00", "user_id": "u"} | other
+        return tuple(values.get(name) for name in FIELDS)
+
+    # Made-up rows: one repeat, and rows that differ by a microsecond, by an empty text, and by the column of a text.
+    rows = [row(), row(), row(exported_at=MOMENT.replace(microsecond=1)), row(main_menu=""), row(main_menu="t"), row(recipe_flow="t")]
+    spark.createDataFrame(rows, RAW_SCHEMA).write.parquet(f"{scratch_dir}/chat_exports.parquet")
+    sessions = jobs.user_chat_sessions(spark, scratch_dir)
+    assert [(r.chats, r.distinct_rooms) for r in sessions.collect()] == [(5, 1)]
+    sessions.explain()
+    exchanges = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges and not any("recipe_flow" in line for line in exchanges)
