@@ -72,14 +72,14 @@ def publish_inbox(spark: SparkSession, folder: str, root: str, month: int, confi
     ``<root>/_rejected_files``. Returns ``report_totals``.
     """
     check_report_month(month)
-    lines = inbox.file_lines(inbox.csv_files(spark, folder), folder).persist(StorageLevel.MEMORY_AND_DISK)
+    texts = inbox.file_texts(inbox.csv_files(spark, folder), folder).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        findings = inbox.inbox_findings(lines)
-        findings.filter("not accepted").coalesce(1).write.mode("overwrite").parquet(f"{root.rstrip('/')}/_rejected_files")
+        findings = inbox.inbox_findings(texts)
+        findings.filter("not accepted").write.mode("overwrite").parquet(f"{root.rstrip('/')}/_rejected_files")
         menus = client_menus(findings)
         if not menus:
             return spark.createDataFrame([], "client_id string, report string, row_count bigint, chats bigint")
-        publish_clients(inbox.inbox_chats(lines), menus, root, month, config)
+        publish_clients(inbox.inbox_chats(texts), menus, root, month, config)
     finally:
-        lines.unpersist()
+        texts.unpersist()
     return report_totals(spark, menus, root, month)

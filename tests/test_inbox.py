@@ -1,12 +1,15 @@
 """An inbox of CSV files with differing headers: reports per client, in one run or as files land."""
 
 import os
+import re
 
 import pytest
 
 from chatlens.__main__ import main
 from chatlens.plans import publish
 from chatlens.plans.inbox import publish_inbox
+from chatlens.sources.export_lines import csv_scan
+from chatlens.sources.inbox import csv_files, file_records, file_texts
 from chatlens.streaming.inbox import inbox_report_stream
 
 # All files and records are made up for the test.
@@ -101,3 +104,33 @@ def test_command_line_takes_an_inbox(spark, scratch_dir, capsys):
     main(["--inbox", f"{scratch_dir}/inbox", "--export-root", f"{scratch_dir}/reports", "--month", "3"])
     assert "acme/web" in capsys.readouterr().out
     assert os.path.exists(publish.report_path(f"{scratch_dir}/reports", "beta", 3, "chat_metrics"))
+
+
+def test_files_are_cut_into_the_records_that_their_lines_give(spark, scratch_dir):
+    header = NAMES.format("")
+    # Made-up files with blank lines, open quotes, a quote within the header and both kinds of line breaks.
+    odd = {
+        "blank.csv": f"{header}\n\nr1,A,,,,,,,,,,,,,,,\n\n\n", "open.csv": f'{header}\nr1,"A\nr2,B\n\nr3,C\n', "bare.csv": header,
+        "quoted.csv": f'{header},"Notes\nmore"\r\nr1,A,"x\r\n""y"""\r\r\nr2,"",', "half.csv": f'{header},"Notes\n\nr1,A', "late.csv": f'{header}\nr1,A"B\n"C,r2\nr3,"',
+    }
+    for name, text in odd.items():
+        with open(os.path.join(scratch_dir, name), "w", encoding="utf-8", newline="") as out:
+            out.write(text)
+    lines = [(name, n, line) for name, text in odd.items() for n, line in enumerate(re.split(r"\r?\n", re.sub(r"\r?\n\Z", "", text)), 1)]
+    expected = csv_scan(spark.createDataFrame(lines, "file_name string, line_no bigint, line string"))
+    got = file_records(file_texts(csv_files(spark, scratch_dir), scratch_dir))
+    assert got.columns == expected.columns
+    rows = sorted(map(tuple, got.collect()), key=repr)
+    assert len(rows) > 10 and rows == sorted(map(tuple, expected.collect()), key=repr)
+    assert "Exchange" not in got._jdf.queryExecution().executedPlan().toString()
+
+
+def test_listing_rejected_files_reads_the_inbox_in_several_tasks(spark, scratch_dir):
+    names = [f"gone/2025-03-05/short-{n}.csv" for n in range(12)]
+    for name in names:
+        os.makedirs(os.path.dirname(os.path.join(scratch_dir, name)), exist_ok=True)
+        with open(os.path.join(scratch_dir, name), "w", encoding="utf-8") as out:
+            out.write("RoomCode,RoomStatus\nr7,RESOLVED\n")
+    publish_inbox(spark, scratch_dir, f"{scratch_dir}-reports", 3)
+    listed = spark.read.parquet(f"{scratch_dir}-reports/_rejected_files")
+    assert listed.count() == 12 and len(listed.inputFiles()) > 1
