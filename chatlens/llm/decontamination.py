@@ -15,7 +15,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from chatlens.llm.words import ALPHANUMERIC, RollingHash, TextSlice, Words, limit_batches, lower_bytes, text_slices, words_of
 
@@ -24,6 +23,7 @@ BLOCK_BYTES = 16 << 20
 _FILTER_BITS = np.uint64(22)
 _RUNS = pa.list_(pa.struct([("first", pa.int32()), ("stop", pa.int32())]))
 _FOUND = "struct<n_words:bigint, n_hit:bigint, items:array<bigint>, runs:array<struct<first:int, stop:int>>>"
+_FOUND_AND_TEXT = f"{_FOUND[:-1]}, text:string>"
 
 
 class Windows(NamedTuple):
@@ -108,13 +108,25 @@ def _runs(hit: np.ndarray, first_word: np.ndarray) -> dict[int, list[dict[str, i
     return out
 
 
-def _scanner(sent):
-    """Column function that adds one block's hits to those found so far."""
+def _without_runs(part: TextSlice, words: Words, first_word: np.ndarray, runs: dict[int, list[dict[str, int]]]) -> list[bytes | None]:
+    """Each row's text with a line break in place of each run; none for rows without runs."""
+    out: list[bytes | None] = [None] * (part.last - part.first)
+    for row, cut in runs.items():
+        at, kept = part.bounds[row], []
+        for run in cut:
+            kept.append(part.data[at : words.start[first_word[row] + run["first"]]].tobytes())
+            at = words.end[first_word[row] + run["stop"] - 1]
+        out[row] = b"\n".join([*kept, part.data[at : part.bounds[row + 1]].tobytes()])
+    return out
+
+
+def _scanner(sent, with_text: bool):
+    """Column function that adds one block's hits to those found so far, and on request cuts all of them out."""
 
-    @F.arrow_udf(_FOUND)
+    @F.arrow_udf(_FOUND_AND_TEXT if with_text else _FOUND)
     def scan(column: pa.Array, before: pa.Array) -> pa.Array:
         ids, windows = sent.value
-        n_words, n_hit, items, runs = [], [], [], []
+        n_words, n_hit, items, runs, texts = [], [], [], [], []
         for part in text_slices(column):
             rows = part.last - part.first
             words = words_of(part, ALPHANUMERIC)
@@ -133,27 +145,32 @@ def _scanner(sent):
             n_words.append(total)
             n_hit.append(np.bincount(words.row[hit], minlength=rows))
             runs += [by_row.get(r, []) for r in range(rows)]
+            if with_text:
+                texts += _without_runs(part, words, first_word, by_row)
             items += [sorted({ids[i] for i in found.get(r, ()) if i >= 0} | set(old["items"] if old else ())) for r, old in enumerate(earlier)]
         flat = [np.concatenate(x) if x else np.zeros(0, np.int64) for x in (n_words, n_hit)]
-        return pa.StructArray.from_arrays(
-            [pa.array(flat[0]), pa.array(flat[1]), pa.array(items, pa.list_(pa.int64())), pa.array(runs, _RUNS)],
-            names=["n_words", "n_hit", "items", "runs"],
-        )
+        fields = {"n_words": pa.array(flat[0]), "n_hit": pa.array(flat[1]), "items": pa.array(items, pa.list_(pa.int64())), "runs": pa.array(runs, _RUNS)}
+        if with_text:
+            fields["text"] = pa.array(texts, pa.binary()).cast(pa.string())
+        return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
 
-    return scan
+    # Else a filter on the result would scan each text once for itself and once for what follows, in workers of their own.
+    return scan.asNondeterministic() if with_text else scan
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[tuple[list[int | None], list[str | None]]]:
+def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[tuple[list[int | None], list[str | None], bool]]:
+    """Ids and texts of one block after another, and whether it is the last."""
     total = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-total // block_bytes) or 1
     for block in range(blocks):
         rows = benchmark.filter(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
-        yield [r["item"] for r in rows], [r["text"] for r in rows]
+        yield [r["item"] for r in rows], [r["text"] for r in rows], block == blocks - 1
 
 
 def benchmark_overlap(
     docs: DataFrame, benchmark: DataFrame, text_column: str = "text", window: int = 10, item_column: str = "item_id",
     item_text_column: str = "text", block_bytes: int = BLOCK_BYTES, result: str = "overlap",
+    with_text: bool = False,
 ) -> DataFrame:
     """Add to each document what it shares with the benchmark, as a struct column named ``result``.
 
@@ -162,7 +179,8 @@ def benchmark_overlap(
     text, or of the whole text if that has fewer. Fields: ``n_words``, ``n_hit``, ``items``
     (distinct ids found, in order; a benchmark text with a null id is looked for but not
     listed) and ``runs`` (maximal runs of hit words, as word positions from 0, ``stop``
-    exclusive). A null or empty text has no words. An empty benchmark hits nothing. All
+    exclusive); ``with_text`` adds ``text``, with a line break in place of each run, or null
+    where nothing is hit. A null or empty text has no words. An empty benchmark hits nothing. All
     columns of ``docs`` stay, except one already named ``result``, which is replaced.
     """
     if window < 1:
@@ -171,27 +189,12 @@ def benchmark_overlap(
     limit_batches(spark)
     rows = benchmark.select(F.col(item_column).cast("long").alias("item"), F.col(item_text_column).alias("text"))
     found = F.lit(None).cast(_FOUND)
-    for items, texts in _blocks(rows, block_bytes):
+    for items, texts, last in _blocks(rows, block_bytes):
         sent = spark.sparkContext.broadcast((items, benchmark_windows(items, texts, window)))
-        found = _scanner(sent)(F.col(text_column), found)
+        found = _scanner(sent, with_text and last)(F.col(text_column), found)
     return docs.withColumn(result, found)
 
 
-@F.arrow_udf(StringType())
-def _cut(column: pa.Array, runs: pa.Array) -> pa.Array:
-    out = []
-    for part in text_slices(column):
-        words = words_of(part, ALPHANUMERIC)
-        first_word = np.concatenate(([0], np.cumsum(np.bincount(words.row, minlength=part.last - part.first))))
-        for row, cut in enumerate(runs.slice(part.first, part.last - part.first).to_pylist()):
-            at, end, kept = part.bounds[row], part.bounds[row + 1], []
-            for run in cut or ():
-                kept.append(part.data[at : words.start[first_word[row] + run["first"]]].tobytes())
-                at = words.end[first_word[row] + run["stop"] - 1]
-            out.append(b"\n".join([*kept, part.data[at:end].tobytes()]))
-    return pa.array(out, pa.binary()).cast(pa.string())
-
-
 def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, most: float = 0.5, text_column: str = "text", **options) -> DataFrame:
     """Cut benchmark passages out of documents; a document with more than ``most`` of its words hit goes.
 
@@ -202,10 +205,9 @@ def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, most: float = 0
     while overlap in docs.columns:
         overlap += "_"
     found = F.col(overlap)
-    text = F.when(found["n_hit"] > 0, _cut(F.col(text_column), found["runs"])).otherwise(F.col(text_column))
     return (
-        benchmark_overlap(docs, benchmark, text_column=text_column, result=overlap, **options)
+        benchmark_overlap(docs, benchmark, text_column=text_column, result=overlap, with_text=True, **options)
         .filter(found["n_hit"] <= F.lit(most) * found["n_words"])
-        .withColumn(text_column, text)
+        .withColumn(text_column, F.coalesce(found["text"], F.col(text_column)))
         .drop(overlap)
     )

@@ -137,6 +137,17 @@ def test_benchmark_windows_match_brute_force_in_one_block_or_many(spark):
     assert decontamination.benchmark_overlap(tables[0], tables[1].limit(0)).filter("overlap.n_hit > 0").isEmpty()
 
 
+def test_benchmark_passages_are_cut_out_in_one_scan(spark, capsys):
+    items = spark.createDataFrame([(1, "one two three"), (2, "Four five six")], "item_id long, text string")
+    texts = ["é One, two three! rest of it and more four five  SIX", "nothing to find", "one two three", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for size, scans in ((1 << 20, 1), (20, 2)):
+        clean = decontamination.remove_benchmark_text(docs, items, most=0.6, window=3, block_bytes=size)
+        assert {r.doc_id: r.text for r in clean.collect()} == {0: "é \n! rest of it and more \n", 1: texts[1], 3: None, 4: ""}
+        clean.explain()
+        assert capsys.readouterr().out.count("ArrowEvalPython") == scans
+
+
 def test_licence_notices_are_found_when_slightly_changed(spark, odd):
     text = "Intro.\nPermission to use, copy, modify and distribute this fine software for any purpose with or without fee is hereby granted, " \
            "provided that the above copyright notice and this permission notice appear in all copies. é Released under the MIT License. End"
