@@ -8,9 +8,11 @@ import pytest
 from chatlens.__main__ import main
 from chatlens.plans import publish
 from chatlens.plans.inbox import publish_inbox
+from chatlens.sources import export_lines
 from chatlens.sources.export_lines import csv_scan
 from chatlens.sources.inbox import csv_files, file_records, file_texts
-from chatlens.streaming.inbox import inbox_report_stream
+from chatlens.streaming.inbox import csv_record_stream, inbox_report_stream
+from chatlens.streaming.runner import read_batches
 
 # All files and records are made up for the test.
 NAMES = ("RoomCode,RoomStatus,ChatEndTime,UserId,ClosedBy,UserOs,ChatChannel,CsatTriggeredAt,CsatSubmittedAt,CsatScore,"
@@ -134,3 +136,18 @@ def test_listing_rejected_files_reads_the_inbox_in_several_tasks(spark, scratch_
     publish_inbox(spark, scratch_dir, f"{scratch_dir}-reports", 3)
     listed = spark.read.parquet(f"{scratch_dir}-reports/_rejected_files")
     assert listed.count() == 12 and len(listed.inputFiles()) > 1
+
+
+def test_a_stream_of_files_builds_its_header_check_once(spark, scratch_dir, monkeypatch):
+    _land(f"{scratch_dir}/inbox", FILES)
+    built = []
+    monkeypatch.setattr(export_lines, "header_findings", lambda names, own=export_lines.header_findings: built.append(names) or own(names))
+    calls = []
+    for n, max_files in enumerate((1, 20)):
+        built.clear()
+        found = csv_record_stream(spark, f"{scratch_dir}/inbox", f"{scratch_dir}/work-{n}", max_files)
+        assert sorted(r.room_code for r in found.collect()) == ["r1", "r2", "r3", "r4", "r5", "r8"]
+        rejected = read_batches(spark, f"{scratch_dir}/work-{n}/rejected")
+        assert {r.file_name: len(r.missing_columns) for r in rejected.collect()} == {"gone/2025-03-04/marked.csv": 1, "gone/2025-03-05/short.csv": 15}
+        calls.append(len(built))
+    assert calls[0] == calls[1]
