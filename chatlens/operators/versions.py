@@ -41,18 +41,21 @@ def latest_chat_versions(raw: DataFrame, columns=VERSION_COLUMNS) -> DataFrame:
     return picked.select(*KEY, *[F.col(f"row.{c}").alias(c) for c in columns], "versions")
 
 
-def merge_versions(current: DataFrame, incoming: DataFrame, columns=VERSION_COLUMNS) -> DataFrame:
-    """Upsert ``incoming`` raw rows into a current-version table.
+def merge_versions(stored: DataFrame, incoming: DataFrame, columns=VERSION_COLUMNS) -> DataFrame:
+    """Upsert ``incoming`` raw rows into a current-version table; the result has the chats they belong to.
 
-    The result keeps, per key, the later of the stored row and the incoming rows
-    (by exported_at, then file_name) and adds the incoming row count to versions."""
-    new = latest_chat_versions(incoming, columns)
-    both = current.select(*KEY, *columns, "versions").unionByName(new.select(*KEY, *columns, "versions"))
+    It keeps, per key, the later of the stored row and the incoming rows (by exported_at, then
+    file_name) and adds the incoming row count to versions. ``stored`` may also hold the rows a chat
+    had before, as each has fewer versions than the next. Both sides are shuffled once, together.
+    """
+    new = incoming.filter(F.col("room_code").isNotNull()).select(*KEY, *columns, F.lit(0).cast("bigint").alias("versions"), F.lit(1).alias("new"))
+    both = stored.select(*KEY, *columns, "versions", F.lit(0).alias("new")).unionByName(new)
     merged = both.groupBy(*KEY).agg(
         F.max_by(F.struct(*columns), _order()).alias("row"),
-        F.sum("versions").alias("versions"),
-    )
-    return merged.select(*KEY, *[F.col(f"row.{c}").alias(c) for c in columns], F.col("versions").cast("bigint"))
+        (F.max("versions") + F.sum("new")).alias("versions"),
+        F.sum("new").alias("new"),
+    ).filter("new > 0")
+    return merged.select(*KEY, *[F.col(f"row.{c}").alias(c) for c in columns], "versions")
 
 
 def chat_change_log(raw: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatlens.functions.times import wall_clock
 from chatlens.operators.versions import KEY, VERSION_COLUMNS, latest_chat_versions, merge_versions
 
 DELTA_SCHEMA = (
@@ -60,15 +61,14 @@ def _completed(spark: SparkSession, state: str, part: str, schema: str, upto: in
 
 
 def file_arrivals(raw: DataFrame) -> DataFrame:
-    return raw.groupBy("file_name").agg(F.min("exported_at").alias("arrived_at"))
+    """When the first and the last row of each file were exported."""
+    return raw.groupBy("file_name").agg(F.min("exported_at").alias("arrived_at"), F.max("exported_at").alias("ended_at"))
 
 
 def _current(spark: SparkSession, state: str, upto: int) -> DataFrame:
     deltas = _completed(spark, state, "delta", DELTA_SCHEMA, upto)
-    picked = deltas.groupBy(*KEY).agg(
-        F.max_by(F.struct(*VERSION_COLUMNS, "versions"), F.col("run")).alias("row")
-    )
-    return picked.select(*KEY, *[F.col(f"row.{c}").alias(c) for c in (*VERSION_COLUMNS, "versions")])
+    # One aggregate for each column, so that only the columns asked for are read and shuffled.
+    return deltas.groupBy(*KEY).agg(*[F.max_by(c, "run").alias(c) for c in (*VERSION_COLUMNS, "versions")])
 
 
 def merge_next(spark: SparkSession, raw: DataFrame, state: str, up_to=None) -> bool:
@@ -82,15 +82,18 @@ def merge_next(spark: SparkSession, raw: DataFrame, state: str, up_to=None) -> b
         todo = todo.filter(F.col("arrived_at") <= F.lit(up_to))
     todo = todo.persist()
     try:
-        if todo.isEmpty():
+        moment = lambda c: F.col(c).cast("timestamp_ntz")
+        files, first, last = todo.agg(F.count(F.lit(1)), F.min(moment("arrived_at")), F.max(moment("ended_at"))).first()
+        if not files:
             return False
-        incoming = raw.join(todo.select("file_name"), "file_name", "left_semi")
-        touched = incoming.filter(F.col("room_code").isNotNull()).select(*KEY).distinct()
-        previous = _current(spark, state, n).join(touched, list(KEY), "left_semi")
-        delta = merge_versions(previous, incoming) if n else latest_chat_versions(incoming)
+        # Rows exported outside the time of these files are left out before the join, which may have to shuffle the others.
+        exported = moment("exported_at")
+        near = raw.filter(exported.isNull() | exported.between(wall_clock(first), wall_clock(last)))
+        incoming = near.join(todo.select("file_name"), "file_name", "left_semi")
+        delta = merge_versions(_completed(spark, state, "delta", DELTA_SCHEMA, n), incoming) if n else latest_chat_versions(incoming)
         out = _run(state, n + 1)
         delta.write.mode("overwrite").parquet(f"{out}/delta")
-        todo.write.mode("overwrite").parquet(f"{out}/files")
+        todo.select("file_name", "arrived_at").write.mode("overwrite").parquet(f"{out}/files")
         spark.createDataFrame([(n + 1,)], "run int").write.mode("overwrite").json(f"{out}/_DONE")
         return True
     finally:

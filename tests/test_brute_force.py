@@ -170,3 +170,12 @@ def test_forecast_covers_each_client_horizon(spark, folder):
     fc = jobs.chat_volume_forecast(spark, folder)
     per = fc.groupBy("client_id").agg(F.count(F.lit(1)).alias("n"), F.min("forecast_chats").alias("lo")).collect()
     assert per and all(r.n == 28 and r.lo >= 0 for r in per)
+
+
+def test_merging_moves_each_row_once(spark, folder, scratch_dir):
+    raw, state = read_table(spark, folder, "chat_exports"), f"{scratch_dir}/state"
+    incremental.merge_next(spark, raw, state)
+    merged = versions.merge_versions(spark.read.parquet(f"{state}/run-00001/delta"), raw)
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    read = incremental.current_table(spark, state).select("room_code", "versions")
+    assert "closing_comment" not in read._jdf.queryExecution().executedPlan().toString()
